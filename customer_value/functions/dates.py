@@ -40,7 +40,7 @@ def strict_date(text: Column) -> Column:
     Nothing is trimmed or repaired: padded, slashed, unpadded or trailing
     text gives NULL.
     """
-    parsed = F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(text, "yyyy-MM-dd")
     well_formed = text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
     return F.when(
         well_formed & (F.date_format(parsed, "yyyy-MM-dd") == text), parsed

@@ -79,7 +79,7 @@ def collect_dates(df: DataFrame, column: str) -> list[dt.date]:
     return sorted(r["d"] for r in rows)
 
 
-def _day_ranges(spark, dates: list[dt.date], days: int) -> DataFrame:
+def day_ranges(spark, dates: list[dt.date], days: int) -> DataFrame:
     """``(day, i_lo, i_hi)``: calendar index range whose windows hold ``day``.
 
     One row per day in ``[first - days, last]`` that some window holds; at
@@ -115,7 +115,7 @@ def calendar_metrics(
         )
         return spark.createDataFrame([], schema)
     days = config.lookback_days
-    ranges = _day_ranges(spark, dates, days)
+    ranges = day_ranges(spark, dates, days)
     index = spark.createDataFrame(list(enumerate(dates)), f"i INT, {RUN_DATE} DATE")
     span = orders.where(
         F.col(ORDER_DATE).between(
@@ -154,7 +154,7 @@ def orders_by_run_date(orders: DataFrame, run_dates, days: int = 720) -> DataFra
     cols = orders.columns
     if not dates:
         return orders.select(F.lit(None).cast("date").alias("run_date"), *cols).limit(0)
-    ranges = _day_ranges(spark, dates, days)
+    ranges = day_ranges(spark, dates, days)
     index = spark.createDataFrame(list(enumerate(dates)), "i INT, run_date DATE")
     span = orders.where(
         F.col(ORDER_DATE).between(F.lit(dates[0] - dt.timedelta(days=days)), F.lit(dates[-1]))

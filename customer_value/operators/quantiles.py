@@ -7,17 +7,19 @@ Exact selection stays distributed.  ``percentile_disc`` would gather every
 distinct value of a group into one task; instead each wanted rank is located
 by range refinement:
 
-1. per group, count the values and take their minimum and maximum;
-2. split each open interval into ``buckets`` equal-width sub-ranges, count
-   every sub-range with one aggregate (partial aggregation, no sort), take a
-   running total over that bounded histogram and keep the sub-range holding
-   the rank, narrowed to its own minimum and maximum;
-3. once an interval holds at most ``finish_at`` values, rank its distinct
-   values inside it (a window over at most ``finish_at`` rows per interval).
-
-Each pass shrinks an interval's width by about ``buckets``, so a handful of
-scans of the per-customer table suffice whatever its size.  Only the wanted
-ranks (groups x percents rows) travel to the driver between passes.
+1. per group (and metric), count the values and take their minimum and
+   maximum;
+2. split each open interval into equal-width sub-ranges on a signed log
+   scale, count every sub-range with one aggregate (partial aggregation, no
+   sort) and keep the sub-range holding the rank, narrowed to its own
+   minimum and maximum;
+3. once an interval holds at most ``finish_at`` values, count its distinct
+   values and pick the rank among them.
+
+Each pass shrinks an interval by about the bucket count, so a handful of
+scans of the per-customer table suffice whatever its size.  Only bounded
+tables cross to the driver: the wanted ranks, one histogram of at most 2^18
+cells per pass, and at most ``finish_at`` cells per interval at the end.
 
 Approximate mode uses ``percentile_approx`` (a Greenwald-Khanna sketch with
 partial and final aggregation): one pass, rank error at most n / accuracy.
@@ -26,8 +28,9 @@ partial and final aggregation): one pass, rank error at most n / accuracy.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,116 +49,161 @@ def _values(values: DataFrame, value_col: str, by: Sequence[str]) -> DataFrame:
     return values.select(*by, F.col(value_col).alias("_x")).where(F.col("_x").isNotNull())
 
 
-def _key(row, by) -> tuple:
-    return tuple(row[b] for b in by)
+def _common_type(types) -> T.DataType:
+    """A type every value column converts to exactly (decimal), else DOUBLE."""
+    scale = 0
+    for t in types:
+        if isinstance(t, T.DecimalType):
+            scale = max(scale, t.scale)
+        elif not isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+            return T.DoubleType()
+    return T.DecimalType(38, scale)
 
 
-def exact_quantiles(
+def _from_common(value, dtype: T.DataType):
+    if value is None:
+        return None
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return int(value)
+    return value
+
+
+def _signed_log(c):
+    d = c.cast("double")
+    return F.signum(d) * F.log1p(F.abs(d))
+
+
+def select_ranks(
     values: DataFrame,
-    value_col: str,
+    specs: dict[str, Sequence[int]],
     by: Sequence[str] = (),
-    percents: Sequence[int] = (33, 67),
     buckets: int = 1024,
-    finish_at: int = 4096,
-) -> DataFrame:
-    """``by..., k INT, <value_col>`` for each group and percent ``k``.
-
-    NULL values are ignored; groups with no value give no rows.  ``values``
-    is scanned once per refinement pass, so callers pass a checkpointed or
-    cached frame.
+    finish_at: int = 2048,
+) -> tuple[dict, list]:
+    """Exact boundary values of several columns per group, in shared passes.
+
+    ``specs`` maps a column to the percents wanted from it.  Returns
+    ``({(group_key, column, k): value}, group_keys)``.  The metric is handled
+    as one more grouping column, so every pass scans ``values`` once for all
+    columns.  Intervals are split on a signed log scale, which spreads
+    heavy-tailed totals over the buckets; values equal to an interval's ends
+    always land in its first and last bucket, so each pass makes progress.
     """
     spark = values.sparkSession
     by = list(by)
-    v = _values(values, value_col, by)
-    vtype = v.schema["_x"].dataType
-    by_fields = [v.schema[b] for b in by]
-
-    stats = v.groupBy(*by).agg(
+    cols = list(specs)
+    common = _common_type([values.schema[c].dataType for c in cols])
+    parts = [
+        values.select(*by, F.lit(i).alias("_m"), F.col(c).cast(common).alias("_x"))
+        for i, c in enumerate(cols)
+    ]
+    v = reduce(lambda a, b: a.unionByName(b), parts).where(F.col("_x").isNotNull())
+    by_fields = [values.schema[b] for b in by]
+    keys = [*by, "_m"]
+
+    stats = v.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi")
-    )
-    stat_rows = [r for r in stats.collect() if r["_n"] > 0]
-    if len(stat_rows) * len(percents) > MAX_TARGETS:
-        raise ValueError("too many groups x percents for exact quantiles")
-
-    # Each target: group key, k, rank within its interval, interval, count.
+    ).collect()
     targets = []
-    for r in stat_rows:
-        for k in percents:
-            targets.append(
-                {"key": _key(r, by), "k": int(k), "r": rank_of(int(k), r["_n"]),
-                 "lo": r["_lo"], "hi": r["_hi"], "c": r["_n"]}
-            )
+    groups = set()
+    for r in stats:
+        key = tuple(r[b] for b in by)
+        groups.add(key)
+        for k in specs[cols[r["_m"]]]:
+            targets.append({"key": key, "m": r["_m"], "k": int(k),
+                            "r": rank_of(int(k), r["_n"]), "lo": r["_lo"], "hi": r["_hi"],
+                            "c": r["_n"]})
+    if len(targets) > MAX_TARGETS:
+        raise ValueError("too many groups x percents for exact quantiles")
 
     interval_schema = T.StructType(
         by_fields
-        + [
-            T.StructField("_iid", T.IntegerType(), False),
-            T.StructField("_ilo", vtype),
-            T.StructField("_ihi", vtype),
-        ]
-    )
-    target_schema = T.StructType(
-        by_fields + [T.StructField("_iid", T.IntegerType()), T.StructField("_t", T.IntegerType()),
-                     T.StructField("_r", T.LongType())]
+        + [T.StructField("_m", T.IntegerType()), T.StructField("_iid", T.IntegerType()),
+           T.StructField("_ilo", common), T.StructField("_ihi", common)]
     )
 
-    def interval_frames(open_targets):
+    def restrict(open_targets):
+        """Values inside the open intervals, tagged with their interval id."""
         ids: dict = {}
-        for _, t in open_targets:
-            ids.setdefault((t["key"], t["lo"], t["hi"]), len(ids))
-        irows = [(*key, iid, lo, hi) for (key, lo, hi), iid in ids.items()]
-        trows = [(*t["key"], ids[(t["key"], t["lo"], t["hi"])], ti, t["r"])
-                 for ti, t in open_targets]
-        idf = spark.createDataFrame(irows, interval_schema)
-        tdf = spark.createDataFrame(trows, target_schema)
+        for t in open_targets:
+            ids.setdefault((t["key"], t["m"], t["lo"], t["hi"]), len(ids))
+        rows = [(*key, m, iid, lo, hi) for (key, m, lo, hi), iid in ids.items()]
+        idf = spark.createDataFrame(rows, interval_schema)
         cond = F.col("_x").between(F.col("_ilo"), F.col("_ihi"))
-        for b in by:
+        for b in keys:
             cond = cond & (v[b] == idf[b])
-        joined = v.join(F.broadcast(idf), cond).select(
-            *[v[b] for b in by], "_x", "_iid", "_ilo", "_ihi"
-        )
-        return joined, tdf
-
-    def pick(cells: DataFrame, tdf: DataFrame, order_col: str):
-        """Rows of ``cells`` (per interval, ordered) that hold each target's rank."""
-        w = Window.partitionBy(*by, "_iid").orderBy(order_col)
-        cum = cells.withColumn("_cum", F.sum("_c").over(w))
-        hit = cum.join(F.broadcast(tdf), [*by, "_iid"]).where(
-            (F.col("_cum") - F.col("_c") < F.col("_r")) & (F.col("_r") <= F.col("_cum"))
-        )
-        return hit
+        joined = v.join(F.broadcast(idf), cond).select("_x", "_iid", "_ilo", "_ihi")
+        return joined, ids
+
+    def locate(cells_by_interval, open_targets, ids):
+        """Move each target into the cell (ordered) that holds its rank."""
+        for t in open_targets:
+            cells = cells_by_interval.get(ids[(t["key"], t["m"], t["lo"], t["hi"])], [])
+            before = 0
+            for cnt, cmin, cmax in cells:
+                if before < t["r"] <= before + cnt:
+                    t["r"] -= before
+                    t["lo"], t["hi"], t["c"] = cmin, cmax, cnt
+                    break
+                before += cnt
+            else:
+                raise RuntimeError("rank not found in its interval")
 
     while True:
-        open_targets = [(i, t) for i, t in enumerate(targets)
-                        if t["lo"] != t["hi"] and t["c"] > finish_at]
+        open_targets = [t for t in targets if t["lo"] != t["hi"] and t["c"] > finish_at]
         if not open_targets:
             break
-        joined, tdf = interval_frames(open_targets)
-        width = (F.col("_ihi") - F.col("_ilo")).cast("double")
-        sub = F.least(
-            F.lit(buckets - 1),
-            F.floor((F.col("_x") - F.col("_ilo")).cast("double") / width * F.lit(buckets)).cast("int"),
-        )
-        hist = joined.groupBy(*by, "_iid", sub.alias("_sb")).agg(
+        joined, ids = restrict(open_targets)
+        nb = max(16, min(buckets, (1 << 18) // max(1, len(ids))))
+        x, lo, hi = F.col("_x"), F.col("_ilo"), F.col("_ihi")
+        lwidth = _signed_log(hi) - _signed_log(lo)
+        pos = F.when(
+            lwidth > 0, (_signed_log(x) - _signed_log(lo)) / lwidth
+        ).otherwise((x - lo).cast("double") / (hi - lo).cast("double"))
+        sub = F.least(F.lit(nb - 1), F.greatest(F.lit(0), F.floor(pos * nb))).cast("int")
+        hist = joined.groupBy("_iid", sub.alias("_sb")).agg(
             F.count(F.lit(1)).alias("_c"), F.min("_x").alias("_smin"), F.max("_x").alias("_smax")
-        )
-        for row in pick(hist, tdf, "_sb").collect():
-            t = targets[row["_t"]]
-            t["r"] = row["_r"] - (row["_cum"] - row["_c"])
-            t["lo"], t["hi"], t["c"] = row["_smin"], row["_smax"], row["_c"]
+        ).collect()
+        cells: dict = {}
+        for row in sorted(hist, key=lambda r: (r["_iid"], r["_sb"])):
+            cells.setdefault(row["_iid"], []).append((row["_c"], row["_smin"], row["_smax"]))
+        locate(cells, open_targets, ids)
 
-    small = [(i, t) for i, t in enumerate(targets) if t["lo"] != t["hi"]]
+    small = [t for t in targets if t["lo"] != t["hi"]]
     if small:
-        joined, tdf = interval_frames(small)
-        cells = joined.groupBy(*by, "_iid", "_x").agg(F.count(F.lit(1)).alias("_c"))
-        for row in pick(cells, tdf, "_x").collect():
-            t = targets[row["_t"]]
-            t["lo"] = t["hi"] = row["_x"]
-
-    out_schema = T.StructType(
-        by_fields + [T.StructField("k", T.IntegerType(), False), T.StructField(value_col, vtype)]
+        joined, ids = restrict(small)
+        rows = joined.groupBy("_iid", "_x").agg(F.count(F.lit(1)).alias("_c")).collect()
+        cells = {}
+        for row in sorted(rows, key=lambda r: (r["_iid"], r["_x"])):
+            cells.setdefault(row["_iid"], []).append((row["_c"], row["_x"], row["_x"]))
+        locate(cells, small, ids)
+
+    types = {i: values.schema[c].dataType for i, c in enumerate(cols)}
+    found = {(t["key"], cols[t["m"]], t["k"]): _from_common(t["lo"], types[t["m"]]) for t in targets}
+    return found, sorted(groups, key=lambda g: tuple((x is None, x) for x in g))
+
+
+def exact_quantiles(
+    values: DataFrame,
+    value_col: str,
+    by: Sequence[str] = (),
+    percents: Sequence[int] = (33, 67),
+) -> DataFrame:
+    """``by..., k INT, <value_col>`` for each group and percent ``k``.
+
+    NULL values are ignored; groups with no value give no rows.  ``values``
+    is scanned once per refinement pass, so callers pass a materialized frame.
+    """
+    spark = values.sparkSession
+    by = list(by)
+    found, _ = select_ranks(values, {value_col: percents}, by)
+    schema = T.StructType(
+        [values.schema[b] for b in by]
+        + [T.StructField("k", T.IntegerType(), False),
+           T.StructField(value_col, values.schema[value_col].dataType)]
     )
-    return spark.createDataFrame([(*t["key"], t["k"], t["lo"]) for t in targets], out_schema)
+    rows = [(*key, k, val) for (key, _, k), val in found.items()]
+    return spark.createDataFrame(rows, schema)
 
 
 def approx_quantiles(
@@ -201,13 +249,32 @@ def cutpoints(metrics: DataFrame, by: Sequence[str] = (), config: ScoringConfig
 
     Recency cut points come from every group row; monetary ones from the
     non-NULL totals, the NULL-key row included.  A group with no monetary
-    total has NULL monetary cut points.
+    total has NULL monetary cut points.  In exact mode both metrics share
+    the selection passes.
     """
     by = list(by)
     rl, rh = config.recency_percents
     ml, mh = config.monetary_percents
-    rq = quantiles(metrics, "recency", by, sorted({rl, rh}), config.exact, config.approx_accuracy)
-    mq = quantiles(metrics, "monetary", by, sorted({ml, mh}), config.exact, config.approx_accuracy)
+    if config.exact:
+        spark = metrics.sparkSession
+        found, groups = select_ranks(
+            metrics, {"recency": sorted({rl, rh}), "monetary": sorted({ml, mh})}, by
+        )
+        schema = T.StructType(
+            [metrics.schema[b] for b in by]
+            + [T.StructField("r_low", metrics.schema["recency"].dataType),
+               T.StructField("r_high", metrics.schema["recency"].dataType),
+               T.StructField("m_low", metrics.schema["monetary"].dataType),
+               T.StructField("m_high", metrics.schema["monetary"].dataType)]
+        )
+        rows = [
+            (*g, found.get((g, "recency", rl)), found.get((g, "recency", rh)),
+             found.get((g, "monetary", ml)), found.get((g, "monetary", mh)))
+            for g in groups
+        ]
+        return spark.createDataFrame(rows, schema)
+    rq = approx_quantiles(metrics, "recency", by, sorted({rl, rh}), config.approx_accuracy)
+    mq = approx_quantiles(metrics, "monetary", by, sorted({ml, mh}), config.approx_accuracy)
     r = rq.groupBy(*by).agg(
         F.max(F.when(F.col("k") == rl, F.col("recency"))).alias("r_low"),
         F.max(F.when(F.col("k") == rh, F.col("recency"))).alias("r_high"),

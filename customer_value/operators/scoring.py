@@ -66,7 +66,12 @@ def materialize(df: DataFrame) -> DataFrame:
     executor costs a re-read, not a recompute from the orders.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached first so that writing the checkpoint does not recompute it.
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def score_metrics(
