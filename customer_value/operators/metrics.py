@@ -5,9 +5,9 @@ amount total) in a single pass with map-side partial aggregation, so a hot
 customer key costs one partial row per task rather than a skewed shuffle.
 
 For many run dates at once, each order would fall in up to ``lookback / step``
-windows.  Orders are first pre-aggregated per customer and *run-date range*
-(the contiguous block of calendar dates whose window holds the order day);
-only those partial rows are fanned out to their run dates.
+windows.  Rather than copying orders into every window, each order marks the
+start and end of the block of run dates whose windows hold it, and running
+sums over those change points give every (customer, run date) row once.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 import bisect
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,8 +103,21 @@ def calendar_metrics(
 ) -> DataFrame:
     """``meta_created_at, id_customer, recency, frequency, monetary`` per run date.
 
-    Equals ``customer_metrics`` run once per date and stacked.  ``run_dates``
-    is an iterable of dates (or ``YYYY-MM-DD`` texts).
+    Equals ``customer_metrics`` run once per date and stacked, computed in
+    one pass.  Calendar dates are indexed ``0..m-1``; the windows holding an
+    order day form an index range ``[i_lo, i_hi]``.  Each order adds itself
+    at ``i_lo`` and removes itself at ``i_hi + 1`` (a difference array), so:
+
+    - one aggregate per (customer, index) merges the change events, with
+      map-side partial aggregation;
+    - running sums over a customer's change points (at most m + 1 of them,
+      whatever the customer's order count) give frequency and monetary, and
+      a running maximum of order dates gives the latest order on or before
+      each run date, hence recency;
+    - each active segment between change points is expanded to its run
+      dates, producing exactly the output rows with no further shuffle.
+
+    ``run_dates`` is an iterable of dates (or ``YYYY-MM-DD`` texts).
     """
     spark = orders.sparkSession
     dates = _calendar_list(run_dates)
@@ -122,24 +135,46 @@ def calendar_metrics(
             F.lit(dates[0] - dt.timedelta(days=days)), F.lit(dates[-1])
         )
     )
-    partial = (
-        span.join(F.broadcast(ranges), F.col(ORDER_DATE) == F.col("day"))
-        .groupBy(CUSTOMER, "i_lo", "i_hi")
-        .agg(
-            F.max(ORDER_DATE).alias("_latest"),
-            F.count(F.lit(1)).alias("_n"),
-            F.sum(amount_column(orders)).alias("_amount"),
-        )
+    amount = amount_column(orders).cast("decimal(18,2)")
+    has_amount = F.when(amount.isNotNull(), 1).otherwise(0)
+    start = F.struct(
+        F.col("i_lo").alias("i"), F.lit(1).alias("dn"), amount.alias("da"),
+        has_amount.alias("dk"), F.col(ORDER_DATE).alias("latest"),
+    )
+    stop = F.struct(
+        (F.col("i_hi") + 1).alias("i"), F.lit(-1).alias("dn"), (-amount).alias("da"),
+        (-has_amount).alias("dk"), F.lit(None).cast("date").alias("latest"),
     )
-    fanned = partial.select(
-        CUSTOMER, "_latest", "_n", "_amount",
-        F.explode(F.sequence("i_lo", "i_hi")).alias("i"),
+    events = span.join(F.broadcast(ranges), F.col(ORDER_DATE) == F.col("day")).select(
+        CUSTOMER, F.explode(F.array(start, stop)).alias("e")
+    )
+    changes = events.groupBy(CUSTOMER, F.col("e.i").alias("i")).agg(
+        F.sum("e.dn").alias("dn"),
+        F.sum("e.da").alias("da"),
+        F.sum("e.dk").alias("dk"),
+        F.max("e.latest").alias("latest"),
+    )
+    upto = Window.partitionBy(CUSTOMER).orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    state = changes.select(
+        CUSTOMER,
+        "i",
+        F.lead("i").over(Window.partitionBy(CUSTOMER).orderBy("i")).alias("i_next"),
+        F.sum("dn").over(upto).alias("n"),
+        F.sum("da").over(upto).alias("amt"),
+        F.sum("dk").over(upto).alias("k"),
+        F.max("latest").over(upto).alias("latest"),
+    ).where(F.col("n") > 0)
+    expanded = state.select(
+        CUSTOMER, "n", "amt", "k", "latest",
+        F.explode(F.sequence(F.col("i"), F.col("i_next") - 1)).alias("i"),
     ).join(F.broadcast(index), "i")
-    return fanned.groupBy(RUN_DATE, CUSTOMER).agg(
-        F.datediff(F.col(RUN_DATE), F.max("_latest")).cast("long").alias("recency"),
-        F.sum("_n").cast("long").alias("frequency"),
-        F.sum("_amount").cast("decimal(28,2)").alias("monetary"),
-    ).select(RUN_DATE, CUSTOMER, "recency", "frequency", "monetary")
+    return expanded.select(
+        RUN_DATE,
+        CUSTOMER,
+        F.datediff(F.col(RUN_DATE), F.col("latest")).cast("long").alias("recency"),
+        F.col("n").cast("long").alias("frequency"),
+        F.when(F.col("k") > 0, F.col("amt")).cast("decimal(28,2)").alias("monetary"),
+    )
 
 
 def orders_by_run_date(orders: DataFrame, run_dates, days: int = 720) -> DataFrame:

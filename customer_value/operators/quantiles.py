@@ -7,19 +7,19 @@ Exact selection stays distributed.  ``percentile_disc`` would gather every
 distinct value of a group into one task; instead each wanted rank is located
 by range refinement:
 
-1. per group (and metric), count the values and take their minimum and
+1. count the values of every group (and metric) per cell of a fixed
+   signed-log grid, with one aggregate (partial aggregation, no sort), and
+   keep the cell holding each wanted rank, narrowed to its own minimum and
    maximum;
-2. split each open interval into equal-width sub-ranges on a signed log
-   scale, count every sub-range with one aggregate (partial aggregation, no
-   sort) and keep the sub-range holding the rank, narrowed to its own
-   minimum and maximum;
+2. while a kept cell is large, split it into equal sub-ranges on the same
+   scale and count again;
 3. once an interval holds at most ``finish_at`` values, count its distinct
    values and pick the rank among them.
 
 Each pass shrinks an interval by about the bucket count, so a handful of
 scans of the per-customer table suffice whatever its size.  Only bounded
-tables cross to the driver: the wanted ranks, one histogram of at most 2^18
-cells per pass, and at most ``finish_at`` cells per interval at the end.
+tables cross to the driver: the wanted ranks, histograms bounded by the
+value range or by 2^18 cells, and at most ``finish_at`` cells per interval at the end.
 
 Approximate mode uses ``percentile_approx`` (a Greenwald-Khanna sketch with
 partial and final aggregation): one pass, rank error at most n / accuracy.
@@ -73,10 +73,16 @@ def _signed_log(c):
     return F.signum(d) * F.log1p(F.abs(d))
 
 
+def _collect_rows(df: DataFrame) -> list[dict]:
+    """Rows of a small, bounded frame as dicts, moved through Arrow."""
+    return df.toArrow().to_pylist()
+
+
 def select_ranks(
     values: DataFrame,
     specs: dict[str, Sequence[int]],
     by: Sequence[str] = (),
+    resolution: int = 64,
     buckets: int = 1024,
     finish_at: int = 2048,
 ) -> tuple[dict, list]:
@@ -85,41 +91,63 @@ def select_ranks(
     ``specs`` maps a column to the percents wanted from it.  Returns
     ``({(group_key, column, k): value}, group_keys)``.  The metric is handled
     as one more grouping column, so every pass scans ``values`` once for all
-    columns.  Intervals are split on a signed log scale, which spreads
-    heavy-tailed totals over the buckets; values equal to an interval's ends
-    always land in its first and last bucket, so each pass makes progress.
+    columns.
+
+    The first pass counts values per cell of a fixed signed-log grid
+    (``resolution`` cells per unit of ln(1 + |x|)): its size is bounded by the
+    value range, not by the row count, and it gives every group's count.
+    Later passes split a still-large cell into equal sub-ranges of the same
+    scale; values equal to an interval's ends always land in its first and
+    last sub-range, so each pass makes progress.
     """
     spark = values.sparkSession
     by = list(by)
     cols = list(specs)
     common = _common_type([values.schema[c].dataType for c in cols])
+    # Passes run on the DOUBLE image of each value: the conversion never
+    # reverses order, so counts by double range are exact.  The exact value
+    # (_x) is only read when ranking the few values of a final cell.
     parts = [
-        values.select(*by, F.lit(i).alias("_m"), F.col(c).cast(common).alias("_x"))
+        values.select(
+            *by, F.lit(i).alias("_m"), F.col(c).cast("double").alias("_d"),
+            F.col(c).cast(common).alias("_x"),
+        )
         for i, c in enumerate(cols)
     ]
-    v = reduce(lambda a, b: a.unionByName(b), parts).where(F.col("_x").isNotNull())
+    v = reduce(lambda a, b: a.unionByName(b), parts).where(F.col("_d").isNotNull())
     by_fields = [values.schema[b] for b in by]
     keys = [*by, "_m"]
 
-    stats = v.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi")
-    ).collect()
+    grid = F.round(_signed_log(F.col("_d")) * F.lit(float(resolution))).cast("int")
+    first = _collect_rows(
+        v.groupBy(*keys, grid.alias("_b")).agg(
+            F.count(F.lit(1)).alias("_c"), F.min("_d").alias("_lo"), F.max("_d").alias("_hi")
+        )
+    )
+    per_group: dict = {}
+    for row in first:
+        per_group.setdefault((tuple(row[b] for b in by), row["_m"]), []).append(row)
     targets = []
-    groups = set()
-    for r in stats:
-        key = tuple(r[b] for b in by)
-        groups.add(key)
-        for k in specs[cols[r["_m"]]]:
-            targets.append({"key": key, "m": r["_m"], "k": int(k),
-                            "r": rank_of(int(k), r["_n"]), "lo": r["_lo"], "hi": r["_hi"],
-                            "c": r["_n"]})
+    for (key, m), cells in per_group.items():
+        cells.sort(key=lambda r: r["_b"])
+        n = sum(r["_c"] for r in cells)
+        for k in specs[cols[m]]:
+            t = {"key": key, "m": m, "k": int(k), "r": rank_of(int(k), n)}
+            before = 0
+            for cell in cells:
+                if before < t["r"] <= before + cell["_c"]:
+                    t.update(r=t["r"] - before, lo=cell["_lo"], hi=cell["_hi"], c=cell["_c"])
+                    break
+                before += cell["_c"]
+            targets.append(t)
     if len(targets) > MAX_TARGETS:
         raise ValueError("too many groups x percents for exact quantiles")
+    groups = {key for key, _ in per_group}
 
     interval_schema = T.StructType(
         by_fields
         + [T.StructField("_m", T.IntegerType()), T.StructField("_iid", T.IntegerType()),
-           T.StructField("_ilo", common), T.StructField("_ihi", common)]
+           T.StructField("_ilo", T.DoubleType()), T.StructField("_ihi", T.DoubleType())]
     )
 
     def restrict(open_targets):
@@ -129,10 +157,10 @@ def select_ranks(
             ids.setdefault((t["key"], t["m"], t["lo"], t["hi"]), len(ids))
         rows = [(*key, m, iid, lo, hi) for (key, m, lo, hi), iid in ids.items()]
         idf = spark.createDataFrame(rows, interval_schema)
-        cond = F.col("_x").between(F.col("_ilo"), F.col("_ihi"))
+        cond = F.col("_d").between(F.col("_ilo"), F.col("_ihi"))
         for b in keys:
             cond = cond & (v[b] == idf[b])
-        joined = v.join(F.broadcast(idf), cond).select("_x", "_iid", "_ilo", "_ihi")
+        joined = v.join(F.broadcast(idf), cond).select("_d", "_x", "_iid", "_ilo", "_ihi")
         return joined, ids
 
     def locate(cells_by_interval, open_targets, ids):
@@ -155,28 +183,30 @@ def select_ranks(
             break
         joined, ids = restrict(open_targets)
         nb = max(16, min(buckets, (1 << 18) // max(1, len(ids))))
-        x, lo, hi = F.col("_x"), F.col("_ilo"), F.col("_ihi")
+        x, lo, hi = F.col("_d"), F.col("_ilo"), F.col("_ihi")
         lwidth = _signed_log(hi) - _signed_log(lo)
-        pos = F.when(
-            lwidth > 0, (_signed_log(x) - _signed_log(lo)) / lwidth
-        ).otherwise((x - lo).cast("double") / (hi - lo).cast("double"))
+        pos = F.when(lwidth > 0, (_signed_log(x) - _signed_log(lo)) / lwidth).otherwise(
+            (x - lo) / (hi - lo)
+        )
         sub = F.least(F.lit(nb - 1), F.greatest(F.lit(0), F.floor(pos * nb))).cast("int")
-        hist = joined.groupBy("_iid", sub.alias("_sb")).agg(
-            F.count(F.lit(1)).alias("_c"), F.min("_x").alias("_smin"), F.max("_x").alias("_smax")
-        ).collect()
+        hist = _collect_rows(
+            joined.groupBy("_iid", sub.alias("_sb")).agg(
+                F.count(F.lit(1)).alias("_c"), F.min("_d").alias("_smin"), F.max("_d").alias("_smax")
+            )
+        )
         cells: dict = {}
         for row in sorted(hist, key=lambda r: (r["_iid"], r["_sb"])):
             cells.setdefault(row["_iid"], []).append((row["_c"], row["_smin"], row["_smax"]))
         locate(cells, open_targets, ids)
 
-    small = [t for t in targets if t["lo"] != t["hi"]]
-    if small:
-        joined, ids = restrict(small)
-        rows = joined.groupBy("_iid", "_x").agg(F.count(F.lit(1)).alias("_c")).collect()
+    # Final cells: rank the exact values (several may share one double).
+    if targets:
+        joined, ids = restrict(targets)
+        rows = _collect_rows(joined.groupBy("_iid", "_x").agg(F.count(F.lit(1)).alias("_c")))
         cells = {}
         for row in sorted(rows, key=lambda r: (r["_iid"], r["_x"])):
             cells.setdefault(row["_iid"], []).append((row["_c"], row["_x"], row["_x"]))
-        locate(cells, small, ids)
+        locate(cells, targets, ids)
 
     types = {i: values.schema[c].dataType for i, c in enumerate(cols)}
     found = {(t["key"], cols[t["m"]], t["k"]): _from_common(t["lo"], types[t["m"]]) for t in targets}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from customer_value.config import CUSTOMER, RUN_DATE, SNAPSHOT_COLUMNS, ScoringConfig
 from customer_value.functions.scores import frequency_score, monetary_score, recency_score
 from customer_value.operators.quantiles import cutpoints
-from customer_value.session import ensure_checkpoint_dir
+from customer_value.session import fresh_folder
 
 
 def attach_cutpoints(metrics: DataFrame, cuts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -58,20 +58,17 @@ def stamp(scored: DataFrame, run_date=None) -> DataFrame:
     return scored.select(*SNAPSHOT_COLUMNS)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` under the checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "metrics") -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
-    The per-customer metrics feed the cut points and the scores; keeping
-    them on shared storage means the order scan runs once and a lost
-    executor costs a re-read, not a recompute from the orders.
+    The per-customer metrics feed the cut points and the scores.  Keeping
+    them on shared storage means the order scan runs once, every later pass
+    reads only the columns it needs, and a lost executor costs a re-read,
+    not a recompute from the orders.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    # Cached first so that writing the checkpoint does not recompute it.
-    cached = df.persist()
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def score_metrics(
