@@ -193,3 +193,34 @@ def completion_messages(run_dates: DataFrame, status: str = "success") -> DataFr
         .distinct()
         .select("run_date", encode_payload(F.col("run_date"), F.lit(status)).alias("data"))
     )
+
+
+def deadline_verdicts(
+    requests: DataFrame,
+    pulls: DataFrame,
+    timeout_seconds: int = 600,
+    retention_seconds: int = MESSAGE_RETENTION_SECONDS,
+) -> DataFrame:
+    """Per well-formed request: passed if a success for its date arrived in time.
+
+    In time: published from ``requested_at`` to ``requested_at +
+    timeout_seconds`` (both included) and pulled at most
+    ``retention_seconds`` after publishing.  The join is an equi-join on the
+    run date with a range condition, so each request meets only the
+    deliveries of its own date.
+    """
+    req = valid_requests(requests).withColumn("_rd", F.date_format("run_date", "yyyy-MM-dd"))
+    ok = success_deliveries(pulls).where(
+        seconds_between(F.col("publish_time"), F.col("received_at")) <= retention_seconds
+    )
+    cond = (
+        (req["_rd"] == ok["run_date_text"])
+        & (ok["publish_time"] >= req["requested_at"])
+        & (ok["publish_time"] <= req["requested_at"] + F.expr(f"INTERVAL {int(timeout_seconds)} SECONDS"))
+    )
+    return (
+        req.join(ok, cond, "left")
+        .groupBy("request_id", "run_date", "requested_at")
+        .agg(F.max(ok["publish_time"].isNotNull()).alias("passed"))
+        .select("request_id", "run_date", "requested_at", "passed")
+    )
