@@ -97,3 +97,21 @@ def read_source(
     df = read_table(spark, tables_dir, physical)
     require_columns(df, required, physical)
     return df.select(*required) if required else df
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
+    """A stored table as a stream of its arriving files, with a declared schema.
+
+    A table stored as a folder is streamed as that folder; a table stored as
+    a single ``<name>.parquet`` file is streamed from the tables folder,
+    filtered to that file name.
+    """
+    import os
+
+    path = table_path(tables_dir, name)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    is_folder = "://" in path or os.path.isdir(local)
+    reader = spark.readStream.schema(schema)
+    if is_folder:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
