@@ -16,9 +16,16 @@ from pyspark.sql import types as T
 from customer_value.sources.typed import existing_schema, same_columns
 from customer_value.streaming.status import StreamPaths, _run
 
-ORDER_SOURCE_SCHEMA = T.StructType.fromDDL(
-    "order_nr STRING, id_customer STRING, order_date DATE, sales_ar DECIMAL(18,2), "
-    "sales_br DOUBLE, payment_method STRING, loaded_at TIMESTAMP"
+ORDER_SOURCE_SCHEMA = T.StructType(
+    [
+        T.StructField("order_nr", T.StringType()),
+        T.StructField("id_customer", T.StringType()),
+        T.StructField("order_date", T.DateType()),
+        T.StructField("sales_ar", T.DecimalType(18, 2)),
+        T.StructField("sales_br", T.DoubleType()),
+        T.StructField("payment_method", T.StringType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
 )
 
 

@@ -27,12 +27,33 @@ from customer_value.functions.dates import seconds_between, strict_date
 from customer_value.functions.status import decode_payload, success_date
 from customer_value.operators.runs import deadline_verdicts, expected_run_dates
 
-PULLS_SCHEMA = T.StructType.fromDDL(
-    "ack_id STRING, message STRUCT<data: STRING, message_id: STRING, publish_time: TIMESTAMP, "
-    "ordering_key: STRING>, delivery_attempt INT, received_at TIMESTAMP"
+PULLS_SCHEMA = T.StructType(
+    [
+        T.StructField("ack_id", T.StringType()),
+        T.StructField(
+            "message",
+            T.StructType(
+                [
+                    T.StructField("data", T.StringType()),
+                    T.StructField("message_id", T.StringType()),
+                    T.StructField("publish_time", T.TimestampType()),
+                    T.StructField("ordering_key", T.StringType()),
+                ]
+            ),
+        ),
+        T.StructField("delivery_attempt", T.IntegerType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
 )
-REQUESTS_SCHEMA = T.StructType.fromDDL(
-    "request_id BIGINT, run_date STRING, requested_at TIMESTAMP, trigger STRING, env STRING, dataset STRING"
+REQUESTS_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("run_date", T.StringType()),
+        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("trigger", T.StringType()),
+        T.StructField("env", T.StringType()),
+        T.StructField("dataset", T.StringType()),
+    ]
 )
 
 
