@@ -27,10 +27,15 @@ def run_trigger(requests: DataFrame) -> DataFrame:
     )
 
 
-def valid_requests(requests: DataFrame) -> DataFrame:
-    """Requests with a well-formed run date, as DATE, copies removed."""
+def valid_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Requests with a well-formed run date, as DATE.
+
+    Copies are removed unless ``dedupe`` is False, for consumers that only
+    count distinct ids or take extremes and so need no extra shuffle.
+    """
+    rows = requests.dropDuplicates(["request_id"]) if dedupe else requests
     return (
-        requests.dropDuplicates(["request_id"])
+        rows
         .select("request_id", "requested_at", strict_date(F.col("run_date")).alias("run_date"))
         .where(F.col("run_date").isNotNull())
     )
@@ -61,9 +66,14 @@ def export_table_name(env):
     return F.when(env == "prod", F.lit("rfm")).otherwise(F.concat(F.lit("rfm_"), env))
 
 
-def deliveries(pulls: DataFrame) -> DataFrame:
-    """Distinct deliveries with their decoded payload in ``payload``."""
-    return pulls.dropDuplicates(["ack_id"]).select(
+def deliveries(pulls: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Deliveries with their decoded payload in ``payload``.
+
+    Copied rows share an ``ack_id`` and are removed unless ``dedupe`` is
+    False (for consumers that count distinct ids or test existence).
+    """
+    rows = pulls.dropDuplicates(["ack_id"]) if dedupe else pulls
+    return rows.select(
         "ack_id",
         F.col("message.message_id").alias("message_id"),
         F.col("message.publish_time").alias("publish_time"),
@@ -74,9 +84,13 @@ def deliveries(pulls: DataFrame) -> DataFrame:
 
 
 def success_deliveries(pulls: DataFrame) -> DataFrame:
-    """``run_date_text, message_id, publish_time, received_at`` of success deliveries."""
+    """``run_date_text, message_id, publish_time, received_at`` of success deliveries.
+
+    Copied delivery rows are kept: every consumer takes distinct message
+    ids, existence or extremes, which copies do not change.
+    """
     return (
-        deliveries(pulls)
+        deliveries(pulls, dedupe=False)
         .select(
             success_date(F.col("payload")).alias("run_date_text"),
             "message_id",
@@ -88,7 +102,8 @@ def success_deliveries(pulls: DataFrame) -> DataFrame:
 
 
 def expected_run_dates(requests: DataFrame) -> DataFrame:
-    return valid_requests(requests).select("run_date").distinct()
+    """Distinct well-formed run dates named by requests."""
+    return valid_requests(requests, dedupe=False).select("run_date").distinct()
 
 
 def run_verdicts(requests: DataFrame, pulls: DataFrame) -> DataFrame:
@@ -112,7 +127,7 @@ def run_verdicts(requests: DataFrame, pulls: DataFrame) -> DataFrame:
 
 def run_timeline(requests: DataFrame, pulls: DataFrame) -> DataFrame:
     """When each requested date was first requested and first announced."""
-    req = valid_requests(requests).groupBy("run_date").agg(
+    req = valid_requests(requests, dedupe=False).groupBy("run_date").agg(
         F.count_distinct("request_id").alias("n_requests"),
         F.min("requested_at").alias("first_requested_at"),
     )
@@ -209,7 +224,7 @@ def deadline_verdicts(
     run date with a range condition, so each request meets only the
     deliveries of its own date.
     """
-    req = valid_requests(requests).withColumn("_rd", F.date_format("run_date", "yyyy-MM-dd"))
+    req = valid_requests(requests, dedupe=False).withColumn("_rd", F.date_format("run_date", "yyyy-MM-dd"))
     ok = success_deliveries(pulls).where(
         seconds_between(F.col("publish_time"), F.col("received_at")) <= retention_seconds
     )

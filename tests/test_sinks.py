@@ -103,3 +103,35 @@ def test_missing_column_is_named(spark):
     df = spark.createDataFrame([(1,)], "a INT")
     with pytest.raises(MissingColumnError, match="'b'"):
         require_columns(df, ["a", "b"])
+
+
+def test_audit_records_replace_their_run_date(spark):
+    from customer_value.sources.records import record_checks
+
+    target = tempfile.mkdtemp(prefix="audit-") + "/checks"
+    checks = spark.createDataFrame([("null_customer", 3), ("repeated_row", 1)], "check STRING, n BIGINT")
+    record_checks(checks, target, "2022-09-25")
+    record_checks(checks, target, "2022-09-25")
+    record_checks(checks.limit(1), target, "2022-10-02")
+    assert spark.read.parquet(target).count() == 3
+
+
+def test_trigger_runs_score_accepted_dates_only(spark):
+    from customer_value.plans.jobs import trigger_runs
+    from customer_value.sources import topics
+
+    orders = spark.createDataFrame(
+        [("A", dt.date(2022, 9, 20), Decimal("5.00")), ("B", dt.date(2022, 9, 1), Decimal("7.00"))],
+        "id_customer STRING, order_date DATE, sales_ar DECIMAL(18,2)",
+    )
+    # Trigger log made up for the test.
+    requests = spark.createDataFrame(
+        [(1, "2022-09-25", dt.datetime(2022, 10, 2, 21)), (2, " 2022-09-25 ", dt.datetime(2022, 10, 2, 21)),
+         (3, "2022-09-25'; drop table x; --", dt.datetime(2022, 10, 2, 21)), (4, "2022-09-25", dt.datetime(2022, 10, 2, 22))],
+        "request_id BIGINT, run_date STRING, requested_at TIMESTAMP",
+    )
+    work = tempfile.mkdtemp(prefix="trigger-")
+    done = trigger_runs(spark, requests, orders, f"{work}/h", f"{work}/topic")
+    assert done == [dt.date(2022, 9, 25)]
+    assert rows_of(spark, f"{work}/h") == [("A", "2022-09-25", 5), ("B", "2022-09-25", 24)]
+    assert topics.read_topic(spark, f"{work}/topic").count() == 1
