@@ -42,9 +42,7 @@ def lookback(orders: DataFrame, run_date, days: int = 720) -> DataFrame:
     so it is pushed down to the Parquet scan.
     """
     d = parse_run_date(run_date)
-    return orders.where(
-        F.col(ORDER_DATE).between(F.lit(d - dt.timedelta(days=days)), F.lit(d))
-    )
+    return orders.where(F.col(ORDER_DATE).between(F.lit(shift(d, -days)), F.lit(d)))
 
 
 def customer_metrics(orders: DataFrame, run_date, config: ScoringConfig = ScoringConfig()) -> DataFrame:
@@ -79,23 +77,39 @@ def collect_dates(df: DataFrame, column: str) -> list[dt.date]:
     return sorted(r["d"] for r in rows)
 
 
+def shift(day: dt.date, days: int) -> dt.date:
+    """``day + days``, clamped to the representable dates."""
+    try:
+        return day + dt.timedelta(days=days)
+    except OverflowError:
+        return dt.date.max if days > 0 else dt.date.min
+
+
 def day_ranges(spark, dates: list[dt.date], days: int) -> DataFrame:
-    """``(day, i_lo, i_hi)``: calendar index range whose windows hold ``day``.
+    """``(day, i_lo, i_hi)``: the calendar index range whose windows hold ``day``.
 
-    One row per day in ``[first - days, last]`` that some window holds; at
-    most ``last - first + days + 1`` rows.
+    One row per day inside at least one window ``[D - days, D]``; windows
+    are merged first, so the table holds at most ``len(dates) * (days + 1)``
+    rows however far apart the dates lie.
     """
     rows = []
-    first, last = dates[0], dates[-1]
-    day = first - dt.timedelta(days=days)
-    while day <= last:
-        i_lo = bisect.bisect_left(dates, day)
-        i_hi = bisect.bisect_right(dates, day + dt.timedelta(days=days)) - 1
-        if i_lo <= i_hi:
+    spans: list[list[dt.date]] = []
+    for d in dates:
+        start = shift(d, -days)
+        if spans and start <= shift(spans[-1][1], 1):
+            spans[-1][1] = max(spans[-1][1], d)
+        else:
+            spans.append([start, d])
+    for start, end in spans:
+        day = start
+        while day <= end:
+            i_lo = bisect.bisect_left(dates, day)
+            i_hi = bisect.bisect_right(dates, shift(day, days)) - 1
             rows.append((day, i_lo, i_hi))
-        day += dt.timedelta(days=1)
-    schema = "day DATE, i_lo INT, i_hi INT"
-    return spark.createDataFrame(rows, schema)
+            if day == dt.date.max:
+                break
+            day += dt.timedelta(days=1)
+    return spark.createDataFrame(rows, "day DATE, i_lo INT, i_hi INT")
 
 
 def calendar_metrics(
@@ -132,7 +146,7 @@ def calendar_metrics(
     index = spark.createDataFrame(list(enumerate(dates)), f"i INT, {RUN_DATE} DATE")
     span = orders.where(
         F.col(ORDER_DATE).between(
-            F.lit(dates[0] - dt.timedelta(days=days)), F.lit(dates[-1])
+            F.lit(shift(dates[0], -days)), F.lit(dates[-1])
         )
     )
     amount = amount_column(orders).cast("decimal(18,2)")
@@ -192,7 +206,7 @@ def orders_by_run_date(orders: DataFrame, run_dates, days: int = 720) -> DataFra
     ranges = day_ranges(spark, dates, days)
     index = spark.createDataFrame(list(enumerate(dates)), "i INT, run_date DATE")
     span = orders.where(
-        F.col(ORDER_DATE).between(F.lit(dates[0] - dt.timedelta(days=days)), F.lit(dates[-1]))
+        F.col(ORDER_DATE).between(F.lit(shift(dates[0], -days)), F.lit(dates[-1]))
     )
     return (
         span.join(F.broadcast(ranges), F.col(ORDER_DATE) == F.col("day"))

@@ -14,12 +14,12 @@ by range refinement:
 2. while a kept cell is large, split it into equal sub-ranges on the same
    scale and count again;
 3. once an interval holds at most ``finish_at`` values, count its distinct
-   values and pick the rank among them.
+   exact values and pick the rank among them.
 
 Each pass shrinks an interval by about the bucket count, so a handful of
-scans of the per-customer table suffice whatever its size.  Only bounded
-tables cross to the driver: the wanted ranks, histograms bounded by the
-value range or by 2^18 cells, and at most ``finish_at`` cells per interval at the end.
+scans of the per-customer table suffice whatever its size.  Running counts
+are windows over one group's cells (bounded by the grid or the bucket
+count), and only one row per wanted rank crosses to the driver per pass.
 
 Approximate mode uses ``percentile_approx`` (a Greenwald-Khanna sketch with
 partial and final aggregation): one pass, rank error at most n / accuracy.
@@ -30,7 +30,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,6 +85,7 @@ def select_ranks(
     resolution: int = 64,
     buckets: int = 1024,
     finish_at: int = 2048,
+    groups_hint: int | None = None,
 ) -> tuple[dict, list]:
     """Exact boundary values of several columns per group, in shared passes.
 
@@ -95,10 +96,13 @@ def select_ranks(
 
     The first pass counts values per cell of a fixed signed-log grid
     (``resolution`` cells per unit of ln(1 + |x|)): its size is bounded by the
-    value range, not by the row count, and it gives every group's count.
-    Later passes split a still-large cell into equal sub-ranges of the same
-    scale; values equal to an interval's ends always land in its first and
-    last sub-range, so each pass makes progress.
+    value range, not by the row count, and it gives every group's count.  A
+    running count over each group's cells (a window over at most a few
+    thousand cells) locates the cell holding each wanted rank.  Later passes
+    split a still-large cell into equal sub-ranges of the same scale; values
+    equal to an interval's ends always land in its first and last sub-range,
+    so each pass makes progress.  Only one row per wanted rank reaches the
+    driver after each pass.
     """
     spark = values.sparkSession
     by = list(by)
@@ -107,10 +111,16 @@ def select_ranks(
     # Passes run on the DOUBLE image of each value: the conversion never
     # reverses order, so counts by double range are exact.  The exact value
     # (_x) is only read when ranking the few values of a final cell.
+    # Each metric keeps its exact value in its own column (_x0, _x1, ...) so
+    # nothing is converted until a value survives the interval filter.
+    exact_cols = [f"_x{i}" for i in range(len(cols))]
     parts = [
         values.select(
             *by, F.lit(i).alias("_m"), F.col(c).cast("double").alias("_d"),
-            F.col(c).cast(common).alias("_x"),
+            *[
+                (F.col(c) if j == i else F.lit(None).cast(values.schema[cols[j]].dataType)).alias(x)
+                for j, x in enumerate(exact_cols)
+            ],
         )
         for i, c in enumerate(cols)
     ]
@@ -118,31 +128,31 @@ def select_ranks(
     by_fields = [values.schema[b] for b in by]
     keys = [*by, "_m"]
 
+    wanted = spark.createDataFrame(
+        [(m, int(k)) for m, c in enumerate(cols) for k in specs[c]], "_m INT, _k INT"
+    )
     grid = F.round(_signed_log(F.col("_d")) * F.lit(float(resolution))).cast("int")
-    first = _collect_rows(
-        v.groupBy(*keys, grid.alias("_b")).agg(
-            F.count(F.lit(1)).alias("_c"), F.min("_d").alias("_lo"), F.max("_d").alias("_hi")
-        )
+    cells = v.groupBy(*keys, grid.alias("_b")).agg(
+        F.count(F.lit(1)).alias("_c"), F.min("_d").alias("_lo"), F.max("_d").alias("_hi")
+    )
+    running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = cells.select(
+        "*",
+        F.sum("_c").over(running).alias("_cum"),
+        F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"),
+    ).join(F.broadcast(wanted), "_m")
+    rank = F.greatest(F.lit(1).cast("long"), F.expr("(_k * _n + 99) div 100"))
+    hits = ranked.withColumn("_rank", rank).where(
+        (F.col("_cum") - F.col("_c") < F.col("_rank")) & (F.col("_rank") <= F.col("_cum"))
     )
-    per_group: dict = {}
-    for row in first:
-        per_group.setdefault((tuple(row[b] for b in by), row["_m"]), []).append(row)
-    targets = []
-    for (key, m), cells in per_group.items():
-        cells.sort(key=lambda r: r["_b"])
-        n = sum(r["_c"] for r in cells)
-        for k in specs[cols[m]]:
-            t = {"key": key, "m": m, "k": int(k), "r": rank_of(int(k), n)}
-            before = 0
-            for cell in cells:
-                if before < t["r"] <= before + cell["_c"]:
-                    t.update(r=t["r"] - before, lo=cell["_lo"], hi=cell["_hi"], c=cell["_c"])
-                    break
-                before += cell["_c"]
-            targets.append(t)
+    targets = [
+        {"key": tuple(r[b] for b in by), "m": r["_m"], "k": r["_k"],
+         "r": r["_rank"] - (r["_cum"] - r["_c"]), "lo": r["_lo"], "hi": r["_hi"], "c": r["_c"]}
+        for r in _collect_rows(hits.select(*keys, "_k", "_rank", "_cum", "_c", "_lo", "_hi"))
+    ]
     if len(targets) > MAX_TARGETS:
         raise ValueError("too many groups x percents for exact quantiles")
-    groups = {key for key, _ in per_group}
+    groups = {t["key"] for t in targets}
 
     interval_schema = T.StructType(
         by_fields
@@ -150,66 +160,64 @@ def select_ranks(
            T.StructField("_ilo", T.DoubleType()), T.StructField("_ihi", T.DoubleType())]
     )
 
-    def restrict(open_targets):
-        """Values inside the open intervals, tagged with their interval id."""
+    def restrict(chosen):
+        """Values inside the chosen targets' intervals, tagged with interval ids,
+        and the frame of (target, interval, rank) rows."""
         ids: dict = {}
-        for t in open_targets:
+        for _, t in chosen:
             ids.setdefault((t["key"], t["m"], t["lo"], t["hi"]), len(ids))
         rows = [(*key, m, iid, lo, hi) for (key, m, lo, hi), iid in ids.items()]
         idf = spark.createDataFrame(rows, interval_schema)
         cond = F.col("_d").between(F.col("_ilo"), F.col("_ihi"))
         for b in keys:
             cond = cond & (v[b] == idf[b])
-        joined = v.join(F.broadcast(idf), cond).select("_d", "_x", "_iid", "_ilo", "_ihi")
-        return joined, ids
-
-    def locate(cells_by_interval, open_targets, ids):
-        """Move each target into the cell (ordered) that holds its rank."""
-        for t in open_targets:
-            cells = cells_by_interval.get(ids[(t["key"], t["m"], t["lo"], t["hi"])], [])
-            before = 0
-            for cnt, cmin, cmax in cells:
-                if before < t["r"] <= before + cnt:
-                    t["r"] -= before
-                    t["lo"], t["hi"], t["c"] = cmin, cmax, cnt
-                    break
-                before += cnt
-            else:
-                raise RuntimeError("rank not found in its interval")
+        exact = F.coalesce(*[F.col(x).cast(common) for x in exact_cols])
+        joined = v.join(F.broadcast(idf), cond).select(
+            "_d", exact.alias("_x"), "_iid", "_ilo", "_ihi"
+        )
+        tdf = spark.createDataFrame(
+            [(ti, ids[(t["key"], t["m"], t["lo"], t["hi"])], t["r"]) for ti, t in chosen],
+            "_t INT, _iid INT, _r LONG",
+        )
+        return joined, tdf
+
+    def locate(cells_df, order_col, tdf):
+        """Per target: the cell of its interval (ordered) that holds its rank."""
+        w = Window.partitionBy("_iid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+        cum = cells_df.withColumn("_cum", F.sum("_c").over(w))
+        hit = cum.join(F.broadcast(tdf), "_iid").where(
+            (F.col("_cum") - F.col("_c") < F.col("_r")) & (F.col("_r") <= F.col("_cum"))
+        )
+        return _collect_rows(hit.withColumn("_r2", F.col("_r") - (F.col("_cum") - F.col("_c"))))
 
     while True:
-        open_targets = [t for t in targets if t["lo"] != t["hi"] and t["c"] > finish_at]
-        if not open_targets:
+        chosen = [(i, t) for i, t in enumerate(targets) if t["lo"] != t["hi"] and t["c"] > finish_at]
+        if not chosen:
             break
-        joined, ids = restrict(open_targets)
-        nb = max(16, min(buckets, (1 << 18) // max(1, len(ids))))
+        joined, tdf = restrict(chosen)
+        nb = buckets
         x, lo, hi = F.col("_d"), F.col("_ilo"), F.col("_ihi")
         lwidth = _signed_log(hi) - _signed_log(lo)
         pos = F.when(lwidth > 0, (_signed_log(x) - _signed_log(lo)) / lwidth).otherwise(
             (x - lo) / (hi - lo)
         )
         sub = F.least(F.lit(nb - 1), F.greatest(F.lit(0), F.floor(pos * nb))).cast("int")
-        hist = _collect_rows(
-            joined.groupBy("_iid", sub.alias("_sb")).agg(
-                F.count(F.lit(1)).alias("_c"), F.min("_d").alias("_smin"), F.max("_d").alias("_smax")
-            )
+        hist = joined.groupBy("_iid", sub.alias("_sb")).agg(
+            F.count(F.lit(1)).alias("_c"), F.min("_d").alias("_smin"), F.max("_d").alias("_smax")
         )
-        cells: dict = {}
-        for row in sorted(hist, key=lambda r: (r["_iid"], r["_sb"])):
-            cells.setdefault(row["_iid"], []).append((row["_c"], row["_smin"], row["_smax"]))
-        locate(cells, open_targets, ids)
+        for row in locate(hist, "_sb", tdf):
+            t = targets[row["_t"]]
+            t["r"], t["lo"], t["hi"], t["c"] = row["_r2"], row["_smin"], row["_smax"], row["_c"]
 
     # Final cells: rank the exact values (several may share one double).
     if targets:
-        joined, ids = restrict(targets)
-        rows = _collect_rows(joined.groupBy("_iid", "_x").agg(F.count(F.lit(1)).alias("_c")))
-        cells = {}
-        for row in sorted(rows, key=lambda r: (r["_iid"], r["_x"])):
-            cells.setdefault(row["_iid"], []).append((row["_c"], row["_x"], row["_x"]))
-        locate(cells, targets, ids)
+        joined, tdf = restrict(list(enumerate(targets)))
+        exact_cells = joined.groupBy("_iid", "_x").agg(F.count(F.lit(1)).alias("_c"))
+        for row in locate(exact_cells, "_x", tdf):
+            targets[row["_t"]]["value"] = row["_x"]
 
     types = {i: values.schema[c].dataType for i, c in enumerate(cols)}
-    found = {(t["key"], cols[t["m"]], t["k"]): _from_common(t["lo"], types[t["m"]]) for t in targets}
+    found = {(t["key"], cols[t["m"]], t["k"]): _from_common(t["value"], types[t["m"]]) for t in targets}
     return found, sorted(groups, key=lambda g: tuple((x is None, x) for x in g))
 
 
@@ -274,7 +282,12 @@ def quantiles(
     return approx_quantiles(values, value_col, by, percents, accuracy)
 
 
-def cutpoints(metrics: DataFrame, by: Sequence[str] = (), config: ScoringConfig = ScoringConfig()) -> DataFrame:
+def cutpoints(
+    metrics: DataFrame,
+    by: Sequence[str] = (),
+    config: ScoringConfig = ScoringConfig(),
+    groups_hint: int | None = None,
+) -> DataFrame:
     """``by..., r_low, r_high, m_low, m_high``: the four cut points per group.
 
     Recency cut points come from every group row; monetary ones from the
@@ -288,7 +301,8 @@ def cutpoints(metrics: DataFrame, by: Sequence[str] = (), config: ScoringConfig
     if config.exact:
         spark = metrics.sparkSession
         found, groups = select_ranks(
-            metrics, {"recency": sorted({rl, rh}), "monetary": sorted({ml, mh})}, by
+            metrics, {"recency": sorted({rl, rh}), "monetary": sorted({ml, mh})}, by,
+            groups_hint=groups_hint,
         )
         schema = T.StructType(
             [metrics.schema[b] for b in by]

@@ -76,11 +76,12 @@ def score_metrics(
     by: Sequence[str] = (),
     config: ScoringConfig = ScoringConfig(),
     run_date=None,
+    groups_hint: int | None = None,
 ) -> DataFrame:
     """Snapshot rows from metrics: cut points per group, scores, stamp.
 
     ``metrics`` must already be materialized: the cut points scan it.
     """
-    cuts = cutpoints(metrics, by, config)
+    cuts = cutpoints(metrics, by, config, groups_hint)
     scored = apply_scores(attach_cutpoints(metrics, cuts, by), config)
     return stamp(scored, run_date)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from customer_value.config import CUSTOMER, ORDER_DATE
 from customer_value.functions.dates import fire_instant, parse_run_date
 from customer_value.functions.dates import week_anchors as anchors_of
 from customer_value.operators import audits
-from customer_value.operators.metrics import day_ranges
+from customer_value.operators.metrics import day_ranges, shift
 from customer_value.plans.scoring import BACKFILL_END, BACKFILL_START, ORDERS_TABLE, weekly_dates
 from customer_value.sources.tables import read_columns, read_source, read_table
 
@@ -66,7 +65,7 @@ def late_rows_per_run(orders: DataFrame, run_dates, days: int = 720) -> DataFram
     )
     first_fire = index.select(F.col("i").alias("i_lo"), F.col("fires_at").alias("_first_fire"))
     span = orders.where(
-        F.col(ORDER_DATE).between(F.lit(dates[0] - dt.timedelta(days=days)), F.lit(dates[-1]))
+        F.col(ORDER_DATE).between(F.lit(shift(dates[0], -days)), F.lit(dates[-1]))
     )
     candidates = (
         span.join(F.broadcast(ranges), F.col(ORDER_DATE) == F.col("day"))

@@ -56,8 +56,9 @@ def score_orders(orders: DataFrame, run_date, config: ScoringConfig = ScoringCon
 
 def score_calendar(orders: DataFrame, run_dates, config: ScoringConfig = ScoringConfig()) -> DataFrame:
     """Snapshots for many run dates in one job, each with its own cut points."""
+    run_dates = list(run_dates)
     metrics = materialize(calendar_metrics(orders, run_dates, config))
-    return score_metrics(metrics, (RUN_DATE,), config)
+    return score_metrics(metrics, (RUN_DATE,), config, groups_hint=len(run_dates))
 
 
 def customer_scores(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
@@ -142,7 +143,7 @@ def cutpoint_history(
     """The four cut points and the customer count for each weekly run date."""
     metrics = materialize(calendar_metrics(read_orders(spark, tables_dir), weekly_dates(start, end)))
     counts = metrics.groupBy(RUN_DATE).agg(F.count(F.lit(1)).alias("n_customers"))
-    cuts = cutpoints(metrics, (RUN_DATE,))
+    cuts = cutpoints(metrics, (RUN_DATE,), groups_hint=len(weekly_dates(start, end)))
     return counts.join(cuts, RUN_DATE, "left").select(
         F.col(RUN_DATE).alias("run_date"),
         "n_customers",

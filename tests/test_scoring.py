@@ -3,7 +3,6 @@ import random
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from customer_value.config import ScoringConfig
 from customer_value.operators.metrics import calendar_metrics, customer_metrics
@@ -184,3 +183,13 @@ def test_calendar_metrics_match_per_date_metrics(spark):
         for r in customer_metrics(orders, day).collect():
             want[(day, r["id_customer"])] = tuple(r)[1:]
     assert got == want
+
+
+def test_far_apart_run_dates_stay_cheap(spark):
+    from customer_value.operators.metrics import day_ranges
+
+    dates = [d("1900-01-01"), d("2022-09-25"), d("9999-12-31")]
+    assert day_ranges(spark, dates, 720).count() == 3 * 721
+    orders = spark.createDataFrame(golden_rows(), ORDERS)
+    out = score_calendar(orders, dates).collect()
+    assert {r["meta_created_at"] for r in out} == {d("2022-09-25")}
