@@ -135,3 +135,23 @@ def test_trigger_runs_score_accepted_dates_only(spark):
     assert done == [dt.date(2022, 9, 25)]
     assert rows_of(spark, f"{work}/h") == [("A", "2022-09-25", 5), ("B", "2022-09-25", 24)]
     assert topics.read_topic(spark, f"{work}/topic").count() == 1
+
+
+def test_publish_table_with_labels_and_comments(spark):
+    from customer_value.sources.typed import publish_table, schema_name
+
+    location = tempfile.mkdtemp(prefix="publish-")
+    df = spark.createDataFrame([("CU1", 3)], "id_customer STRING, r_score BIGINT")
+    name = publish_table(
+        spark, df, location, schema_name("biz_rfm", "sandbox_x"), "rfm",
+        labels={"owner": "analytics", "env": "dev"},
+        table_comment="Scores per customer",
+        column_comments={"r_score": "1 is the worst recency band"},
+    )
+    assert name == "biz_rfm__sandbox_x.rfm"
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    assert props["label.owner"] == "analytics" and props["label.env"] == "dev"
+    described = {r["col_name"]: r["comment"] for r in spark.sql(f"DESCRIBE TABLE {name}").collect()}
+    assert described["r_score"] == "1 is the worst recency band"
+    assert spark.table(name).count() == 1
+    assert schema_name("biz_rfm", "main") == "biz_rfm"
