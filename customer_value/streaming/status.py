@@ -226,7 +226,7 @@ def deadline_matches(
 def run_deadline_stream(
     spark: SparkSession, requests: DataFrame, pulls: DataFrame, paths: StreamPaths, lateness: str = "1 hour"
 ) -> None:
-    """Judge each request against its deadline into a Parquet sink."""
+    """Decide each request against its deadline, into a Parquet sink."""
     query = (
         deadline_matches(requests, pulls, lateness=lateness)
         .writeStream.format("parquet")
@@ -245,7 +245,7 @@ def final_deadline_verdicts(
     """All verdicts once both inputs are complete.
 
     Requests whose deadline the watermark has not yet passed have no
-    streamed verdict; at the end of the input they are judged on the
+    streamed verdict; at the end of the input they are decided on the
     complete tables, which is final since no delivery can still arrive.
     """
     schema = "request_id BIGINT, run_date DATE, requested_at TIMESTAMP, passed BOOLEAN"
