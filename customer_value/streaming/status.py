@@ -6,11 +6,15 @@ stopped.  Sinks are Parquet file sinks (exactly once) or idempotent
 ``foreachBatch`` writes keyed by batch id.  Payload decoding never raises:
 unreadable messages are flagged, not fatal.
 
-State is bounded by watermarks.  Every delivery of a message carries the
-message's publish time, so deduplicating on ``message_id`` with a watermark
-on ``publish_time`` forgets a message once the watermark has passed it;
-``lateness`` must exceed the longest delay between publishing and the first
-pull.
+Deduplication is exact by default: the state holds one entry per message
+id, and completion messages are few (one per run), so it stays small.  For
+very long-lived streams a ``lateness`` can bound it instead: every delivery
+of a message carries the message's publish time, so a watermark on
+``publish_time`` lets the state forget a message once passed, at the price
+of dropping deliveries that arrive later than ``lateness`` behind the newest
+one.  The deadline join always uses watermarks; deliveries pulled more than
+the retention after publishing are never counted, so with deliveries read
+in receipt order a one-hour lateness loses nothing it would count.
 """
 
 from __future__ import annotations
@@ -73,16 +77,21 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glo
     return reader.parquet(folder)
 
 
-def decoded_messages(pulls: DataFrame, lateness: str = "7 days") -> DataFrame:
+def _dedupe(df: DataFrame, keys: list[str], lateness: str | None) -> DataFrame:
+    if lateness is None:
+        return df.dropDuplicates(keys)
+    return df.withWatermark("publish_time", lateness).dropDuplicatesWithinWatermark(keys)
+
+
+def decoded_messages(pulls: DataFrame, lateness: str | None = None) -> DataFrame:
     """One row per message id, decoded, from a stream (or batch) of deliveries."""
+    messages = pulls.select(
+        F.col("message.message_id").alias("message_id"),
+        F.col("message.publish_time").alias("publish_time"),
+        decode_payload(F.col("message.data")).alias("p"),
+    )
     return (
-        pulls.select(
-            F.col("message.message_id").alias("message_id"),
-            F.col("message.publish_time").alias("publish_time"),
-            decode_payload(F.col("message.data")).alias("p"),
-        )
-        .withWatermark("publish_time", lateness)
-        .dropDuplicatesWithinWatermark(["message_id"])
+        _dedupe(messages, ["message_id"], lateness)
         .select(
             "message_id",
             "publish_time",
@@ -104,7 +113,7 @@ def _run(query: StreamingQuery) -> None:
 
 
 def run_status_stream(
-    spark: SparkSession, pulls: DataFrame, paths: StreamPaths, lateness: str = "7 days"
+    spark: SparkSession, pulls: DataFrame, paths: StreamPaths, lateness: str | None = None
 ) -> None:
     """Decode and deduplicate messages into a Parquet sink, draining what has landed."""
     query = (
@@ -128,22 +137,21 @@ def read_status_sink(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def run_success_stream(
-    spark: SparkSession, pulls: DataFrame, paths: StreamPaths, lateness: str = "7 days"
+    spark: SparkSession, pulls: DataFrame, paths: StreamPaths, lateness: str | None = None
 ) -> None:
     """Keep the log of distinct (run date, message id) successes current.
 
     Each micro-batch overwrites only its own ``batch=<id>`` partition, so a
     batch replayed after a failure replaces its earlier output.
     """
-    successes = (
+    successes = _dedupe(
         pulls.select(
             F.col("message.message_id").alias("message_id"),
             F.col("message.publish_time").alias("publish_time"),
             success_date(decode_payload(F.col("message.data"))).alias("run_date_text"),
-        )
-        .where(F.col("run_date_text").isNotNull())
-        .withWatermark("publish_time", lateness)
-        .dropDuplicatesWithinWatermark(["run_date_text", "message_id"])
+        ).where(F.col("run_date_text").isNotNull()),
+        ["run_date_text", "message_id"],
+        lateness,
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -62,3 +62,28 @@ def test_export_stream_survives_restart(spark):
     out = spark.read.parquet(paths.sink)
     want = full.select(*[F.col(f.name).cast(f.dataType) for f in EXPORT_SCHEMA.fields])
     assert as_bag(out.collect()) == as_bag(want.collect())
+
+
+def test_status_stream_resumes_after_stop(spark):
+    """Deliveries land in two steps; the resumed stream equals one batch pass."""
+    from customer_value.streaming.status import PULLS_SCHEMA, read_status_sink, read_stream, run_status_stream
+
+    source = spark.read.parquet(data_dir("odd") + "/status_pulls.parquet")
+    first, second = source.randomSplit([1.0, 1.0], seed=5)
+    inbox = tempfile.mkdtemp(prefix="pulls-")
+    work = tempfile.mkdtemp(prefix="status-")
+    paths = StreamPaths(sink=f"{work}/out", checkpoint=f"{work}/_progress")
+    first.coalesce(1).write.mode("append").parquet(inbox)
+    run_status_stream(spark, read_stream(spark, inbox, PULLS_SCHEMA), paths)
+    second.coalesce(1).write.mode("append").parquet(inbox)
+    run_status_stream(spark, read_stream(spark, inbox, PULLS_SCHEMA), paths)
+    got = read_status_sink(spark, paths)
+    want = (
+        ops.deliveries(source)
+        .dropDuplicates(["message_id"])
+        .select(
+            "message_id", "publish_time", F.col("payload.run_date").alias("run_date"),
+            F.col("payload.status").alias("status"), F.col("payload.reason").isNotNull().alias("malformed"),
+        )
+    )
+    assert as_bag(got.collect()) == as_bag(want.collect())
