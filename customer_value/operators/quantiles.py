@@ -27,6 +27,7 @@ partial and final aggregation): one pass, rank error at most n / accuracy.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -114,24 +115,43 @@ def select_ranks(
     # Each metric keeps its exact value in its own column (_x0, _x1, ...) so
     # nothing is converted until a value survives the interval filter.
     exact_cols = [f"_x{i}" for i in range(len(cols))]
-    parts = [
-        values.select(
-            *by, F.lit(i).alias("_m"), F.col(c).cast("double").alias("_d"),
-            *[
-                (F.col(c) if j == i else F.lit(None).cast(values.schema[cols[j]].dataType)).alias(x)
-                for j, x in enumerate(exact_cols)
-            ],
-        )
-        for i, c in enumerate(cols)
-    ]
-    v = reduce(lambda a, b: a.unionByName(b), parts).where(F.col("_d").isNotNull())
+    integral = {
+        i for i, c in enumerate(cols)
+        if isinstance(values.schema[c].dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
+    }
+
+    def metric_rows(metrics):
+        parts = [
+            values.select(
+                *by, F.lit(i).alias("_m"), F.col(cols[i]).cast("double").alias("_d"),
+                *[
+                    (F.col(cols[i]) if j == i else F.lit(None).cast(values.schema[cols[j]].dataType)).alias(x)
+                    for j, x in enumerate(exact_cols)
+                ],
+            )
+            for i in sorted(metrics)
+        ]
+        return reduce(lambda a, b: a.unionByName(b), parts).where(F.col("_d").isNotNull())
+
+    v = metric_rows(range(len(cols)))
     by_fields = [values.schema[b] for b in by]
     keys = [*by, "_m"]
 
     wanted = spark.createDataFrame(
         [(m, int(k)) for m, c in enumerate(cols) for k in specs[c]], "_m INT, _k INT"
     )
-    grid = F.round(_signed_log(F.col("_d")) * F.lit(float(resolution))).cast("int")
+    d = F.col("_d")
+    log_grid = F.round(_signed_log(d) * F.lit(float(resolution))).cast("int")
+    # Integer metrics below 4096 in magnitude get one cell per value, so
+    # their ranks resolve exactly in this pass; beyond, a log grid continues
+    # the order on both sides.
+    wide = F.round((F.log(F.abs(d)) - F.lit(math.log(4096.0))) * F.lit(float(resolution))).cast("int")
+    int_grid = (
+        F.when(F.abs(d) < 4096, d.cast("int"))
+        .when(d >= 4096, F.lit(4096) + wide)
+        .otherwise(F.lit(-4096) - wide)
+    )
+    grid = F.when(F.col("_m").isin(list(integral)), int_grid).otherwise(log_grid) if integral else log_grid
     cells = v.groupBy(*keys, grid.alias("_b")).agg(
         F.count(F.lit(1)).alias("_c"), F.min("_d").alias("_lo"), F.max("_d").alias("_hi")
     )
@@ -162,7 +182,9 @@ def select_ranks(
 
     def restrict(chosen):
         """Values inside the chosen targets' intervals, tagged with interval ids,
-        and the frame of (target, interval, rank) rows."""
+        and the frame of (target, interval, rank) rows.  Only the metrics of
+        the chosen targets are scanned."""
+        vm = metric_rows({t["m"] for _, t in chosen})
         ids: dict = {}
         for _, t in chosen:
             ids.setdefault((t["key"], t["m"], t["lo"], t["hi"]), len(ids))
@@ -170,9 +192,9 @@ def select_ranks(
         idf = spark.createDataFrame(rows, interval_schema)
         cond = F.col("_d").between(F.col("_ilo"), F.col("_ihi"))
         for b in keys:
-            cond = cond & (v[b] == idf[b])
+            cond = cond & (vm[b] == idf[b])
         exact = F.coalesce(*[F.col(x).cast(common) for x in exact_cols])
-        joined = v.join(F.broadcast(idf), cond).select(
+        joined = vm.join(F.broadcast(idf), cond).select(
             "_d", exact.alias("_x"), "_iid", "_ilo", "_ihi"
         )
         tdf = spark.createDataFrame(
@@ -209,9 +231,14 @@ def select_ranks(
             t = targets[row["_t"]]
             t["r"], t["lo"], t["hi"], t["c"] = row["_r2"], row["_smin"], row["_smax"], row["_c"]
 
+    # An integer below 2^53 is exact as a double: a single-value cell is its value.
+    for t in targets:
+        if t["m"] in integral and t["lo"] == t["hi"] and abs(t["lo"]) < 2**53:
+            t["value"] = int(t["lo"])
     # Final cells: rank the exact values (several may share one double).
-    if targets:
-        joined, tdf = restrict(list(enumerate(targets)))
+    final = [(i, t) for i, t in enumerate(targets) if "value" not in t]
+    if final:
+        joined, tdf = restrict(final)
         exact_cells = joined.groupBy("_iid", "_x").agg(F.count(F.lit(1)).alias("_c"))
         for row in locate(exact_cells, "_x", tdf):
             targets[row["_t"]]["value"] = row["_x"]
