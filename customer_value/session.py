@@ -10,13 +10,16 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs write their intermediate tables and stream progress under it, so
-    the data survives the loss of an executor.  Raises if the setting is
-    missing: a machine-local fallback would not survive on a cluster.
+    Falls back to the checkpoint directory set on the SparkContext.  Jobs
+    write their intermediate tables and stream progress under it, so the
+    data survives the loss of an executor.  Raises if neither is set: a
+    machine-local fallback would not survive on a cluster.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage"
@@ -24,12 +27,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write under ``spark.checkpoint.dir``."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-
-
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/customer_value/{name}/{uuid.uuid4().hex}"
