@@ -150,3 +150,35 @@ def test_catchup_dates(spark, log):
         day += dt.timedelta(days=7)
     got = runs.catchup_run_dates(spark, folder).collect()
     assert as_bag(got) == as_bag(want)
+
+
+def test_status_decode_and_classify(spark, log):
+    from customer_value.plans import steps
+
+    folder, pulls, _ = log
+    decoded = []
+    classified = []
+    for ack, r in pulls.items():
+        rd, st, reason = py_decode(r["message"]["data"])
+        decoded.append((ack, r["message"]["message_id"], rd, st, reason))
+        ok = reason is None and st == "success" and rd == "2022-09-25"
+        classified.append((ack, r["message"]["message_id"], "success" if ok else "failed"))
+    assert as_bag(steps.status_decode(spark, folder).collect()) == as_bag(decoded)
+    assert as_bag(steps.status_classify(spark, folder).collect()) == as_bag(classified)
+
+
+def test_weekly_run_dates_span_requests(spark, log):
+    from zoneinfo import ZoneInfo
+
+    from customer_value.plans import steps
+
+    folder, _, requests = log
+    named = [d for d in (strict(r["run_date"]) for r in requests.values()) if d]
+    sunday = lambda d: d - dt.timedelta(days=(d.weekday() + 1) % 7)
+    day, last, want = sunday(min(named)), sunday(max(named)), []
+    while day <= last:
+        fire_day = day + dt.timedelta(days=8)
+        fires = dt.datetime(fire_day.year, fire_day.month, fire_day.day, 8, tzinfo=ZoneInfo("Australia/Sydney"))
+        want.append((day, fires.astimezone(dt.timezone.utc)))
+        day += dt.timedelta(days=7)
+    assert as_bag(steps.weekly_run_dates(spark, folder).collect()) == as_bag(want)
