@@ -64,16 +64,6 @@ def decode_payload(data: Column) -> Column:
     )
 
 
-def is_success_for(decoded: Column, run_date_text: Column) -> Column:
-    """True if a decoded payload reports success for exactly ``run_date_text``."""
-    return F.coalesce(
-        decoded["reason"].isNull()
-        & (decoded["status"] == F.lit(SUCCESS))
-        & (decoded["run_date"] == run_date_text),
-        F.lit(False),
-    )
-
-
 def success_date(decoded: Column) -> Column:
     """The run date text a payload announces success for, else NULL."""
     return F.when(

@@ -7,7 +7,6 @@ DataFrame.  The run date is validated before anything is read.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,7 +159,3 @@ def orders_by_run_date(
     """Every order row paired with each weekly run date whose window holds it."""
     orders = read_columns(spark, tables_dir, ORDERS_TABLE, ("order_nr", CUSTOMER, ORDER_DATE, AMOUNT))
     return pair_orders(orders, weekly_dates(start, end))
-
-
-def union_all(frames) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

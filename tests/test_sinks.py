@@ -155,3 +155,18 @@ def test_publish_table_with_labels_and_comments(spark):
     assert described["r_score"] == "1 is the worst recency band"
     assert spark.table(name).count() == 1
     assert schema_name("biz_rfm", "main") == "biz_rfm"
+
+
+def test_quarantine_table_holds_unreadable_deliveries(spark):
+    from customer_value.operators.runs import malformed_deliveries
+    from customer_value.sources.records import write_quarantine
+    from tests.compare import data_dir
+
+    pulls = spark.read.parquet(data_dir("odd") + "/status_pulls.parquet")
+    bad = malformed_deliveries(pulls)
+    target = tempfile.mkdtemp(prefix="quarantine-") + "/q"
+    write_quarantine(bad, target)
+    write_quarantine(bad, target)
+    stored = spark.read.parquet(target)
+    assert stored.columns == ["ack_id", "message_id", "reason"]
+    assert stored.count() == bad.count() > 0
