@@ -49,7 +49,8 @@ class DigestIndex:
                 F.col("doc_id").cast("long").alias("doc_id"), digest(F.col("text")).alias("digest")
             )
         )
-        found = members.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
+        # stored, or the anti-join would move below the aggregate and shuffle every copy
+        found = keep(members.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
         new = found.join(self.rows().hint("merge"), "digest", "left_anti")
         new.select("digest", "keep_id").write.insertInto(self.name)
         return members
