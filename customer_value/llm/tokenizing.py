@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -11,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: Words whose ids a worker remembers before it starts anew; about 100 bytes each.
-REMEMBERED_WORDS = 300_000
+#: Words whose ids a worker remembers before it starts anew; about 200 bytes each.
+REMEMBERED_WORDS = 1_000_000
 
 #: Texts are encoded together up to so many characters.
 BATCH_CHARS = 1_000_000
@@ -50,10 +51,22 @@ def groups_of_texts(batch: pa.RecordBatch) -> Iterator[tuple[list, list[str]]]:
         yield ids, texts
 
 
+#: Between a letter and a punctuation mark, but for apostrophes, which may belong to the word.
+_WORD_END = re.compile(rb"(?<=[A-Za-z])(?=[!-&(-/:;=-@\[-`{-~])")
+
+
+def _words(text: str) -> list[bytes]:
+    """A text cut at white space and where punctuation follows a word."""
+    raw = text.encode("utf-8", "replace")
+    if b"<|" not in raw:  # a special token's name must stay in one piece
+        raw = _WORD_END.sub(b" ", raw)
+    return raw.split()
+
+
 class WordEncoder:
-    """Ids of texts for a tokenizer that drops white space.
+    """Ids of texts for a tokenizer that drops white space and splits off punctuation.
 
-    No token of such a tokenizer spans white space, so a text's ids are those
+    No token of such a tokenizer spans a word's end, so a text's ids are those
     of its words in order, and each word needs to be encoded only once.
     """
 
@@ -63,7 +76,7 @@ class WordEncoder:
 
     def ids(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        split = [text.encode("utf-8", "replace").split() for text in texts]
+        split = [_words(text) for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         new = list({word for words in split for word in words} - self.known.keys())
