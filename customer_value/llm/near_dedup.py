@@ -89,13 +89,13 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _candidates(sketches: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a < b`` that share a band and whose set sizes allow a link.
+def _buckets(sketches: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Members of buckets that documents share, and those they are compared with.
 
-    In each bucket of a band, all members are paired with up to ``2 * HUBS`` of
-    them: those that lie in the fullest buckets overall, which are nearest to
-    the text that a group of copies stems from, and as many others, which
-    differ from band to band.  Rows grow with the members, not their square.
+    A bucket holds the documents that agree in one band.  Up to ``HUBS`` of
+    its members are hubs of the first kind: those in the fullest buckets
+    overall, which are nearest to the text that a group of copies stems from.
+    As many are of the second kind, which differ from band to band.
     """
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
@@ -108,17 +108,23 @@ def _candidates(sketches: DataFrame, percent: int) -> DataFrame:
     shared = keep(join_groups(keys, sizes, "key", "members"))
     weight = shared.groupBy("id").agg(F.sum("members").alias("weight"))
     ranked = shared.join(weight, "id")
-    order = {
-        "central": [F.desc("weight"), F.col("id")],
-        "other": [F.xxhash64("id", "key"), F.col("id")],
-    }
+    orders = ([F.desc("weight"), F.col("id")], [F.xxhash64("id", "key"), F.col("id")])
     hubs = [
-        ranked.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(*by)))
-        .where(F.col("place") <= HUBS)
-        .select("key", F.col("id").alias("hub"), F.col("n").alias("hub_n"))
-        for by in order.values()
+        keep(
+            ranked.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(*by)))
+            .where(F.col("place") <= HUBS)
+            .select("key", F.col("id").alias("hub"), F.col("n").alias("hub_n"))
+        )
+        for by in orders
     ]
-    hubs = keep(hubs[0].union(hubs[1]).distinct())
+    return shared, hubs
+
+
+def _candidates(shared: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a < b`` of members and hubs of a bucket whose set sizes allow a link.
+
+    Their number grows with the members, not with their square.
+    """
     fits = F.least("n", "hub_n") * 100 >= F.greatest("n", "hub_n") * percent
     return (
         shared.join(hubs, "key")
@@ -128,6 +134,15 @@ def _candidates(sketches: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _undecided(pairs: DataFrame, compared: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs not compared yet whose documents aren't connected yet."""
+    pairs = pairs.join(compared, ["a", "b"], "left_anti")
+    for side in ("a", "b"):
+        own = found.select(F.col("id").alias(side), F.col("component").alias(f"of_{side}"))
+        pairs = pairs.join(own, side, "left")
+    return pairs.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+
+
 def _may_be_similar(percent: int):
     """Keeps the pairs whose sketches don't rule out the wanted similarity."""
 
@@ -203,14 +218,23 @@ def near_duplicates(
         filled.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
         .select("doc_id", "n_shingles", "registers")
     )
-    pairs = _with_both(_candidates(standing, percent), standing, "registers").join(
-        standing.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n")), "a"
-    )
-    likely = keep(pairs.mapInArrow(_may_be_similar(percent), "a long, b long"))
-    needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    compared = keep(source.join(needed, "doc_id", "left_semi"))
-    links = _with_both(likely, compared, "text").mapInArrow(_confirmed(percent), "a long, b long")
-    found = components(links)
+    size = standing.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"))
+
+    def likely(pairs: DataFrame) -> DataFrame:
+        sketched = _with_both(pairs, standing, "registers").join(size, "a")
+        return keep(sketched.mapInArrow(_may_be_similar(percent), "a long, b long"))
+
+    def links(pairs: DataFrame) -> DataFrame:
+        needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+        compared = keep(source.join(needed, "doc_id", "left_semi"))
+        return _with_both(pairs, compared, "text").mapInArrow(_confirmed(percent), "a long, b long")
+
+    shared, (central, other) = _buckets(standing)
+    first = likely(_candidates(shared, central, percent))
+    found = keep(components(links(first)))
+    rest = likely(_undecided(_candidates(shared, other, percent), first, found))
+    known = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    found = components(known.unionByName(links(rest)))
     named = keep(
         classes.join(found, "id", "left").select(
             "set_digest", "copies", F.coalesce("component", "id").alias("component_id")
