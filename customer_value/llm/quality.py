@@ -7,6 +7,7 @@ all of them, a block at a time, and the nearest ones vote by similarity.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -90,7 +91,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> QualityMode
 
     @F.pandas_udf("binary")
     def terms(text: pd.Series) -> pd.Series:
-        return text.map(lambda t: term_counts(t).tobytes())
+        return text.map(lambda t: np.minimum(term_counts(t), 65_504).astype(np.float16).tobytes())
 
     rows = (
         texts(docs)
@@ -102,14 +103,24 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> QualityMode
         none = np.zeros((0, 0), np.float32)
         return QualityModel(none, none, none, np.zeros(0, np.float32))
     rows.sort(key=lambda r: r["doc_id"])
-    counts = np.stack([np.frombuffer(r["terms"], np.float32) for r in rows])
-    found_in = (counts > 0).sum(axis=0)
+
+    def blocks() -> Iterator[np.ndarray]:
+        for at in range(0, len(rows), BLOCK):
+            counts = [np.frombuffer(r["terms"], np.float16) for r in rows[at : at + BLOCK]]
+            yield np.stack(counts).astype(np.float32)
+
+    found_in = sum((counts > 0).sum(axis=0) for counts in blocks())
     weights = np.log((1 + len(rows)) / (1 + found_in)).astype(np.float32) + 1
-    weighted = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)) * weights
-    _, vectors = np.linalg.eigh(weighted.T @ weighted)
-    directions = np.ascontiguousarray(vectors[:, ::-1][:, :DIMENSIONS], np.float32)
-    model = QualityModel(weights, directions, directions, np.array([r["quality"] for r in rows], np.float32))
-    return QualityModel(weights, directions, model.place(counts), model.labels)
+    products = np.zeros((TERMS, TERMS), np.float32)
+    for counts in blocks():
+        weighted = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)) * weights
+        products += weighted.T @ weighted
+    _, found = np.linalg.eigh(products)
+    directions = np.ascontiguousarray(found[:, ::-1][:, :DIMENSIONS], np.float32)
+    labels_of = np.array([r["quality"] for r in rows], np.float32)
+    model = QualityModel(weights, directions, directions, labels_of)
+    vectors = np.concatenate([model.place(counts) for counts in blocks()])
+    return QualityModel(weights, directions, vectors, labels_of)
 
 
 def score_column(docs: DataFrame, model: QualityModel, text_col: str = "text") -> Column:
