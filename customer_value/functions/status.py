@@ -29,7 +29,7 @@ def is_standard_base64(data: Column) -> Column:
     Written without repeated groups so that long payloads cannot exhaust the
     regex engine's stack.
     """
-    return data.rlike("^[A-Za-z0-9+/]*={0,2}$") & (F.length(data) % 4 == 0)
+    return data.rlike(r"\A[A-Za-z0-9+/]*={0,2}\z") & (F.length(data) % 4 == 0)
 
 
 def decode_payload(data: Column) -> Column:
@@ -42,8 +42,16 @@ def decode_payload(data: Column) -> Column:
     b64_ok = is_standard_base64(data)
     text = F.try_to_binary(data, F.lit("base64")).cast("string")
     utf8_ok = F.is_valid_utf8(text)
-    fields = F.from_json(text, "map<string,variant>")
-    is_object = fields.isNotNull() & ~text.startswith(_BYTE_ORDER_MARK)
+    # A parser stops after the first object, so the text is put where anything
+    # after its object breaks what encloses it.
+    enclosed = F.concat(F.lit('{"payload":'), text, F.lit(',"end":1}'))
+    parsed = F.from_json(enclosed, "payload map<string,variant>, end int")
+    alone = F.size(F.from_json(enclosed, "map<string,string>")) == 2
+    fields = parsed["payload"]
+    is_object = F.coalesce(
+        fields.isNotNull() & parsed["end"].isNotNull() & alone & ~text.startswith(_BYTE_ORDER_MARK),
+        F.lit(False),
+    )
     run_date_v = fields.getItem("run_date")
     status_v = fields.getItem("status")
     both_strings = (F.schema_of_variant(run_date_v) == F.lit("STRING")) & (

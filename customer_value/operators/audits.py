@@ -43,9 +43,10 @@ ORDER_CHECKS = (
 def order_quality_audit(orders: DataFrame) -> DataFrame:
     """Rows failing each data check, one row per check (zero allowed).
 
-    Row-level checks share one aggregate.  Repeated rows are total rows
-    minus distinct rows (all columns, NULL equal to NULL); restated orders
-    are order numbers seen with more than one load time.
+    Row-level checks share one aggregate.  Rows of one order number and load
+    time are copies of each other, so repeated rows are total rows minus
+    distinct pairs of the two, and whole rows needn't be compared; restated
+    orders are order numbers seen with more than one load time.
     """
     cust = F.col("id_customer")
     row_checks = orders.agg(
@@ -58,15 +59,17 @@ def order_quality_audit(orders: DataFrame) -> DataFrame:
         F.count_if(F.col("sales_ar") < 0).alias("negative_sales_ar"),
         F.count_if(F.isnan("sales_br")).alias("nan_sales_br"),
     )
-    distinct_rows = orders.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    restated = (
-        orders.groupBy("order_nr")
-        .agg(F.count_distinct("loaded_at").alias("_loads"))
-        .agg(F.count_if(F.col("_loads") > 1).alias("restated_order"))
+    loads = orders.groupBy("order_nr", "loaded_at").agg(F.count(F.lit(1)).alias("_copies"))
+    keys = (
+        loads.groupBy("order_nr")
+        .agg(F.count(F.lit(1)).alias("_loads"))
+        .agg(
+            F.coalesce(F.sum("_loads"), F.lit(0)).alias("_distinct"),
+            F.count_if(F.col("_loads") > 1).alias("restated_order"),
+        )
     )
     combined = (
-        row_checks.crossJoin(distinct_rows)
-        .crossJoin(restated)
+        row_checks.crossJoin(keys)
         .withColumn("repeated_row", F.col("_total") - F.col("_distinct"))
     )
     return checks_to_rows(combined, ORDER_CHECKS)

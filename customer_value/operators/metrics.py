@@ -22,10 +22,6 @@ from pyspark.sql import types as T
 from customer_value.config import AMOUNT, CUSTOMER, ORDER_DATE, RUN_DATE, ScoringConfig
 from customer_value.functions.dates import parse_run_date
 
-# A run-date calendar is a list of dates kept on the driver; it is bounded by
-# the number of calendar days it spans, and checked against this limit.
-MAX_CALENDAR_DATES = 100_000
-
 
 def amount_column(df: DataFrame, name: str = AMOUNT) -> Column:
     """The amount as a decimal, so totals are exact and reproducible."""
@@ -62,18 +58,15 @@ def customer_metrics(orders: DataFrame, run_date, config: ScoringConfig = Scorin
 
 
 def _calendar_list(run_dates) -> list[dt.date]:
-    dates = sorted({parse_run_date(d) for d in run_dates})
-    if len(dates) > MAX_CALENDAR_DATES:
-        raise ValueError(f"calendar of {len(dates)} dates exceeds {MAX_CALENDAR_DATES}")
-    return dates
+    return sorted({parse_run_date(d) for d in run_dates})
 
 
 def collect_dates(df: DataFrame, column: str) -> list[dt.date]:
-    """Distinct non-NULL dates of a column, checked against the calendar limit."""
-    distinct = df.select(F.col(column).alias("d")).where(F.col("d").isNotNull()).distinct()
-    rows = distinct.limit(MAX_CALENDAR_DATES + 1).collect()
-    if len(rows) > MAX_CALENDAR_DATES:
-        raise ValueError(f"more than {MAX_CALENDAR_DATES} distinct dates in {column!r}")
+    """Distinct non-NULL dates of a column.
+
+    They number at most the days of the calendar, however many rows there are.
+    """
+    rows = df.select(F.col(column).alias("d")).where(F.col("d").isNotNull()).distinct().collect()
     return sorted(r["d"] for r in rows)
 
 

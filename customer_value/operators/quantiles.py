@@ -37,9 +37,6 @@ from pyspark.sql import types as T
 
 from customer_value.config import ScoringConfig
 
-# Bound on the rows of the rank table kept on the driver between passes.
-MAX_TARGETS = 2_000_000
-
 
 def rank_of(k: int, n: int) -> int:
     """One-based rank of percentile boundary ``k`` among ``n`` values."""
@@ -86,7 +83,6 @@ def select_ranks(
     resolution: int = 64,
     buckets: int = 1024,
     finish_at: int = 2048,
-    groups_hint: int | None = None,
 ) -> tuple[dict, list]:
     """Exact boundary values of several columns per group, in shared passes.
 
@@ -103,7 +99,7 @@ def select_ranks(
     split a still-large cell into equal sub-ranges of the same scale; values
     equal to an interval's ends always land in its first and last sub-range,
     so each pass makes progress.  Only one row per wanted rank reaches the
-    driver after each pass.
+    driver after each pass; group by columns with few values, such as run dates.
     """
     spark = values.sparkSession
     by = list(by)
@@ -170,8 +166,6 @@ def select_ranks(
          "r": r["_rank"] - (r["_cum"] - r["_c"]), "lo": r["_lo"], "hi": r["_hi"], "c": r["_c"]}
         for r in _collect_rows(hits.select(*keys, "_k", "_rank", "_cum", "_c", "_lo", "_hi"))
     ]
-    if len(targets) > MAX_TARGETS:
-        raise ValueError("too many groups x percents for exact quantiles")
     groups = {t["key"] for t in targets}
 
     interval_schema = T.StructType(
@@ -194,7 +188,7 @@ def select_ranks(
         for b in keys:
             cond = cond & (vm[b] == idf[b])
         exact = F.coalesce(*[F.col(x).cast(common) for x in exact_cols])
-        joined = vm.join(F.broadcast(idf), cond).select(
+        joined = vm.join(idf, cond).select(
             "_d", exact.alias("_x"), "_iid", "_ilo", "_ihi"
         )
         tdf = spark.createDataFrame(
@@ -207,7 +201,7 @@ def select_ranks(
         """Per target: the cell of its interval (ordered) that holds its rank."""
         w = Window.partitionBy("_iid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
         cum = cells_df.withColumn("_cum", F.sum("_c").over(w))
-        hit = cum.join(F.broadcast(tdf), "_iid").where(
+        hit = cum.join(tdf, "_iid").where(
             (F.col("_cum") - F.col("_c") < F.col("_r")) & (F.col("_r") <= F.col("_cum"))
         )
         return _collect_rows(hit.withColumn("_r2", F.col("_r") - (F.col("_cum") - F.col("_c"))))
@@ -313,7 +307,6 @@ def cutpoints(
     metrics: DataFrame,
     by: Sequence[str] = (),
     config: ScoringConfig = ScoringConfig(),
-    groups_hint: int | None = None,
 ) -> DataFrame:
     """``by..., r_low, r_high, m_low, m_high``: the four cut points per group.
 
@@ -328,8 +321,7 @@ def cutpoints(
     if config.exact:
         spark = metrics.sparkSession
         found, groups = select_ranks(
-            metrics, {"recency": sorted({rl, rh}), "monetary": sorted({ml, mh})}, by,
-            groups_hint=groups_hint,
+            metrics, {"recency": sorted({rl, rh}), "monetary": sorted({ml, mh})}, by
         )
         schema = T.StructType(
             [metrics.schema[b] for b in by]

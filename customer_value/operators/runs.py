@@ -8,7 +8,7 @@ X written ``YYYY-MM-DD``.  Unreadable payloads never raise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from customer_value.config import MESSAGE_RETENTION_SECONDS
@@ -210,6 +210,17 @@ def completion_messages(run_dates: DataFrame, status: str = "success") -> DataFr
     )
 
 
+def time_span(instant: Column, seconds: int) -> Column:
+    """The number of the span of ``seconds`` that an instant lies in."""
+    return F.floor(F.unix_micros(instant) / (seconds * 1_000_000))
+
+
+def spans_in_time(published: Column, seconds: int) -> Column:
+    """The spans of the requests that a message may answer: its own and the one before."""
+    own = time_span(published, seconds)
+    return F.array(own, own - 1)
+
+
 def deadline_verdicts(
     requests: DataFrame,
     pulls: DataFrame,
@@ -221,15 +232,18 @@ def deadline_verdicts(
     In time: published from ``requested_at`` to ``requested_at +
     timeout_seconds`` (both included) and pulled at most
     ``retention_seconds`` after publishing.  The join is an equi-join on the
-    run date with a range condition, so each request meets only the
-    deliveries of its own date.
+    run date and a time span, so each request meets only the deliveries of
+    its own date that came at about its time.
     """
     req = valid_requests(requests, dedupe=False).withColumn("_rd", F.date_format("run_date", "yyyy-MM-dd"))
     ok = success_deliveries(pulls).where(
         seconds_between(F.col("publish_time"), F.col("received_at")) <= retention_seconds
     )
+    req = req.withColumn("_span", time_span(F.col("requested_at"), timeout_seconds))
+    ok = ok.withColumn("_in_time_for", F.explode(spans_in_time(F.col("publish_time"), timeout_seconds)))
     cond = (
         (req["_rd"] == ok["run_date_text"])
+        & (req["_span"] == ok["_in_time_for"])
         & (ok["publish_time"] >= req["requested_at"])
         & (ok["publish_time"] <= req["requested_at"] + F.expr(f"INTERVAL {int(timeout_seconds)} SECONDS"))
     )

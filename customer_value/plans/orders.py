@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +10,9 @@ from customer_value.functions.dates import fire_instant, parse_run_date
 from customer_value.functions.dates import week_anchors as anchors_of
 from customer_value.operators import audits
 from customer_value.operators.metrics import day_ranges, shift
-from customer_value.plans.scoring import BACKFILL_END, BACKFILL_START, ORDERS_TABLE, weekly_dates
+from customer_value.plans.scoring import BACKFILL_END, BACKFILL_START, DEFAULT_RUN_DATE, ORDERS_TABLE, weekly_dates
+from customer_value.session import fresh_folder
+from customer_value.sources.records import record_checks
 from customer_value.sources.tables import read_columns, read_source, read_table
 
 
@@ -27,9 +28,13 @@ def table_scan(spark: SparkSession, tables_dir: str, table: str = ORDERS_TABLE)
     return read_table(spark, tables_dir, table)
 
 
-def order_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts of order rows failing each data check."""
-    return audits.order_quality_audit(read_table(spark, tables_dir, ORDERS_TABLE))
+def order_quality_audit(
+    spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE, target: str | None = None
+) -> DataFrame:
+    """Record how many order rows fail each data check before a run; return the counts."""
+    path = target or fresh_folder(spark, "order_checks")
+    record_checks(audits.order_quality_audit(read_table(spark, tables_dir, ORDERS_TABLE)), path, run_date)
+    return spark.read.parquet(path).where(F.col("run_date") == F.lit(parse_run_date(run_date))).select("check", "n")
 
 
 def customer_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:

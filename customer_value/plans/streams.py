@@ -12,6 +12,7 @@ from customer_value.operators.runs import export_table_name
 from customer_value.plans.jobs import EXPORT_SCHEMA
 from customer_value.session import fresh_folder
 from customer_value.sources.tables import read_table, stream_table
+from customer_value.sources.typed import read_typed
 from customer_value.streaming import status
 from customer_value.streaming.export import ORDER_SOURCE_SCHEMA, run_export_stream
 
@@ -37,12 +38,20 @@ def run_verdict_stream(spark: SparkSession, tables_dir: str, work: str | None =
     return status.current_verdicts(spark, read_table(spark, tables_dir, "run_requests"), paths)
 
 
-def run_deadline_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """Per request: did its success message arrive within the deadline?"""
+def run_deadline_stream(
+    spark: SparkSession, tables_dir: str, work: str | None = None, complete: bool = True
+) -> DataFrame:
+    """Per request: did its success message arrive within the deadline?
+
+    Say ``complete=False`` while more data is to land: requests that the
+    stream can't decide yet then have no verdict, so none is ever revised.
+    """
     paths = _paths(spark, "run_deadline_stream", work)
     requests = stream_table(spark, tables_dir, "run_requests", status.REQUESTS_SCHEMA)
     pulls = stream_table(spark, tables_dir, "status_pulls", status.PULLS_SCHEMA)
     status.run_deadline_stream(spark, requests, pulls, paths)
+    if not complete:
+        return status.streamed_deadline_verdicts(spark, paths)
     return status.final_deadline_verdicts(
         spark, read_table(spark, tables_dir, "run_requests"), read_table(spark, tables_dir, "status_pulls"), paths
     )
@@ -55,4 +64,4 @@ def order_export_stream(
     paths = _paths(spark, "order_export_stream", work, export_table_name(env))
     orders = stream_table(spark, tables_dir, "order_summary", ORDER_SOURCE_SCHEMA)
     run_export_stream(spark, orders, EXPORT_SCHEMA, paths)
-    return spark.read.schema(EXPORT_SCHEMA).parquet(paths.sink)
+    return read_typed(spark, paths.sink, EXPORT_SCHEMA)

@@ -38,6 +38,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
         raise MissingTableError(f"stored table {name!r} not found") from exc
 
 
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet files under a path, or no rows if nothing was written there yet.
+
+    Any other failure is raised: taking it for an empty table would lose rows.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def require_columns(df: DataFrame, columns, table: str = "table") -> DataFrame:
     """Raise MissingColumnError naming the first required column ``df`` lacks."""
     present = set(df.columns)
@@ -106,12 +119,10 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema) -> Dat
     a single ``<name>.parquet`` file is streamed from the tables folder,
     filtered to that file name.
     """
-    import os
-
     path = table_path(tables_dir, name)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    is_folder = "://" in path or os.path.isdir(local)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
     reader = spark.readStream.schema(schema)
-    if is_folder:
+    if store.getFileStatus(place).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

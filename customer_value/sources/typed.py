@@ -11,15 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+#: The folders that hold a table's loads are named for this column.
+LOAD = "load"
+
 MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
 
 
 def existing_schema(spark: SparkSession, target: str) -> T.StructType | None:
-    """Schema of the table stored at ``target``, or None if there is none."""
+    """Schema of the table stored at ``target``, without its loads' names, or None if there is none."""
     try:
-        return spark.read.parquet(target).schema
+        stored = spark.read.parquet(target).schema
     except AnalysisException:
         return None
+    return T.StructType([f for f in stored.fields if f.name != LOAD])
 
 
 def same_columns(a: T.StructType, b: T.StructType) -> bool:
@@ -46,6 +50,25 @@ def write_typed(df: DataFrame, target: str, schema: T.StructType, if_exists: str
     return True
 
 
+def append_load(df: DataFrame, target: str, schema: T.StructType, load: str) -> bool:
+    """Append ``df`` as a load of its own, in the folder ``load=<name>`` of the table.
+
+    A load that is repeated under its name replaces itself, so batch jobs and
+    streams can share a table and retry.  Returns False, writing nothing, when
+    the batch or the table differs from the declared schema.
+    """
+    current = existing_schema(df.sparkSession, target)
+    if not same_columns(df.schema, schema) or (current is not None and not same_columns(current, schema)):
+        return False
+    df.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{LOAD}={load}")
+    return True
+
+
+def read_typed(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The declared columns of all rows in a table, whatever wrote them."""
+    return spark.read.schema(schema).parquet(target).select(schema.fieldNames())
+
+
 def schema_name(base: str, dataset: str) -> str:
     """``base`` for the main dataset, else ``base__dataset``."""
     return base if dataset == "main" else f"{base}__{dataset}"

@@ -1,19 +1,21 @@
 """The order export as a continuous stream over landing order files.
 
 Each arriving row is projected to the export's declared schema and
-appended exactly once: the Parquet file sink commits files through its
-metadata log and the checkpoint records which source files were consumed,
-so a stop at any point followed by a restart neither loses nor repeats a
-row.  The target schema is checked before the first write.
+appended exactly once: every micro-batch is a load of its own, named for the
+stream and the batch, and one that is replayed after a stop replaces itself.
+Batch exports can add to the same table.  The target schema is checked
+before every write.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from customer_value.sources.typed import existing_schema, same_columns
+from customer_value.sources.typed import append_load, existing_schema, same_columns
 from customer_value.streaming.status import StreamPaths, _run
 
 ORDER_SOURCE_SCHEMA = T.StructType(
@@ -42,7 +44,6 @@ def run_export_stream(
     orders: DataFrame,
     schema: T.StructType,
     paths: StreamPaths,
-    max_files_per_batch: int | None = None,
     available_now: bool = True,
 ):
     """Append the projection of every arriving order row to ``paths.sink``.
@@ -53,12 +54,16 @@ def run_export_stream(
     current = existing_schema(spark, paths.sink)
     if current is not None and not same_columns(current, schema):
         raise TargetSchemaError(f"export target {paths.sink!r} has another schema")
+    stream = hashlib.sha256(paths.checkpoint.encode()).hexdigest()[:16]
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if not append_load(batch, paths.sink, schema, f"{stream}-{batch_id}"):
+            raise TargetSchemaError(f"export target {paths.sink!r} has another schema")
+
     writer = (
         export_projection(orders, schema)
-        .writeStream.format("parquet")
-        .option("path", paths.sink)
+        .writeStream.foreachBatch(append)
         .option("checkpointLocation", paths.checkpoint)
-        .outputMode("append")
     )
     if available_now:
         _run(writer.trigger(availableNow=True).start())

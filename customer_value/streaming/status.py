@@ -29,7 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 from customer_value.config import COMPLETION_TIMEOUT_SECONDS, MESSAGE_RETENTION_SECONDS
 from customer_value.functions.dates import seconds_between, strict_date
 from customer_value.functions.status import decode_payload, success_date
-from customer_value.operators.runs import deadline_verdicts, expected_run_dates
+from customer_value.operators.runs import deadline_verdicts, expected_run_dates, spans_in_time, time_span
+from customer_value.sources.tables import read_if_present
 
 PULLS_SCHEMA = T.StructType(
     [
@@ -130,10 +131,7 @@ def run_status_stream(
 
 def read_status_sink(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     schema = "message_id STRING, publish_time TIMESTAMP, run_date STRING, status STRING, malformed BOOLEAN"
-    try:
-        return spark.read.schema(schema).parquet(paths.sink)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return read_if_present(spark, paths.sink, schema)
 
 
 def run_success_stream(
@@ -173,10 +171,7 @@ def run_success_stream(
 def current_verdicts(spark: SparkSession, requests: DataFrame, paths: StreamPaths) -> DataFrame:
     """Verdict per expected run date from the success log written so far."""
     schema = "run_date_text STRING, message_id STRING, publish_time TIMESTAMP"
-    try:
-        log = spark.read.schema(schema).parquet(paths.sink)
-    except Exception:
-        log = spark.createDataFrame([], schema)
+    log = read_if_present(spark, paths.sink, schema)
     per_date = log.groupBy("run_date_text").agg(
         F.count_distinct("message_id").alias("_messages"), F.count(F.lit(1)).alias("_rows")
     )
@@ -208,6 +203,7 @@ def deadline_matches(
         )
         .where(F.col("run_date").isNotNull())
         .withColumn("_rd", F.date_format("run_date", "yyyy-MM-dd"))
+        .withColumn("_span", time_span(F.col("requested_at"), timeout_seconds))
         .withWatermark("requested_at", lateness)
     )
     ok = (
@@ -217,12 +213,14 @@ def deadline_matches(
             F.col("received_at").alias("_rt"),
         )
         .where(F.col("_sd").isNotNull() & (seconds_between(F.col("_pt"), F.col("_rt")) <= retention_seconds))
+        .withColumn("_in_time_for", F.explode(spans_in_time(F.col("_pt"), timeout_seconds)))
         .withWatermark("_pt", lateness)
     )
     cond = (
         (req["_rd"] == ok["_sd"])
         & (ok["_pt"] >= req["requested_at"])
         & (ok["_pt"] <= req["requested_at"] + F.expr(f"INTERVAL {int(timeout_seconds)} SECONDS"))
+        & (req["_span"] == ok["_in_time_for"])
     )
     return (
         req.join(ok, cond, "leftOuter")
@@ -247,6 +245,12 @@ def run_deadline_stream(
     _run(query)
 
 
+def streamed_deadline_verdicts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The verdicts that the stream has given so far."""
+    schema = "request_id BIGINT, run_date DATE, requested_at TIMESTAMP, passed BOOLEAN"
+    return read_if_present(spark, paths.sink, schema).dropDuplicates(["request_id"])
+
+
 def final_deadline_verdicts(
     spark: SparkSession, requests: DataFrame, pulls: DataFrame, paths: StreamPaths
 ) -> DataFrame:
@@ -256,11 +260,6 @@ def final_deadline_verdicts(
     streamed verdict; at the end of the input they are decided on the
     complete tables, which is final since no delivery can still arrive.
     """
-    schema = "request_id BIGINT, run_date DATE, requested_at TIMESTAMP, passed BOOLEAN"
-    try:
-        streamed = spark.read.schema(schema).parquet(paths.sink)
-    except Exception:
-        streamed = spark.createDataFrame([], schema)
-    streamed = streamed.dropDuplicates(["request_id"])
+    streamed = streamed_deadline_verdicts(spark, paths)
     rest = deadline_verdicts(requests, pulls).join(streamed.select("request_id"), "request_id", "left_anti")
     return streamed.unionByName(rest)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from customer_value.operators import runs as ops
 from customer_value.plans import streams
 from customer_value.plans.jobs import EXPORT_SCHEMA
+from customer_value.sources.typed import read_typed
 from customer_value.streaming.export import order_stream, run_export_stream
 from customer_value.streaming.status import StreamPaths
 from tests.compare import as_bag, data_dir
@@ -53,13 +54,13 @@ def test_export_stream_survives_restart(spark):
     paths = StreamPaths(sink=f"{work}/rfm", checkpoint=f"{work}/_progress")
     shutil.copy(files[0], f"{inbox}/f0.parquet")
     run_export_stream(spark, order_stream(spark, inbox, max_files=1), EXPORT_SCHEMA, paths)
-    first = spark.read.parquet(paths.sink).count()
+    first = read_typed(spark, paths.sink, EXPORT_SCHEMA).count()
     assert first == parts[0].count()
     shutil.copy(files[1], f"{inbox}/f1.parquet")
     shutil.copy(files[2], f"{inbox}/f2.parquet")
     run_export_stream(spark, order_stream(spark, inbox, max_files=1), EXPORT_SCHEMA, paths)
     run_export_stream(spark, order_stream(spark, inbox, max_files=1), EXPORT_SCHEMA, paths)
-    out = spark.read.parquet(paths.sink)
+    out = read_typed(spark, paths.sink, EXPORT_SCHEMA)
     want = full.select(*[F.col(f.name).cast(f.dataType) for f in EXPORT_SCHEMA.fields])
     assert as_bag(out.collect()) == as_bag(want.collect())
 
