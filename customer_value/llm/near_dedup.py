@@ -102,7 +102,10 @@ def _buckets(sketches: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         lambda i: F.xxhash64(i, F.substring("registers", i * (2 * BAND_ROWS) + 1, F.lit(2 * BAND_ROWS))),
     )
     keys = sketches.select(
-        F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode(bands).alias("key")
+        F.col("doc_id").alias("id"),
+        F.col("n_shingles").alias("n"),
+        F.col("n_shingles").alias("common"),
+        F.explode(bands).alias("key"),
     )
     sizes = keep(keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"))
     shared = keep(join_groups(keys, sizes, "key", "members"))
@@ -113,7 +116,7 @@ def _buckets(sketches: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         keep(
             ranked.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(*by)))
             .where(F.col("place") <= HUBS)
-            .select("key", F.col("id").alias("hub"), F.col("n").alias("hub_n"))
+            .select("key", F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("n").alias("hub_common"))
         )
         for by in orders
     ]
@@ -121,19 +124,59 @@ def _buckets(sketches: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 
 
 def _candidates(shared: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a < b`` of members and hubs of a bucket whose set sizes allow a link.
+    """Pairs ``a < b`` of members and hubs of a bucket that a link isn't ruled out for.
 
-    Their number grows with the members, not with their square.
+    No more shingles can be in both sets than the smaller number of
+    ``common`` ones.  The pairs' number grows with the members, not with
+    their square.
     """
-    fits = F.least("n", "hub_n") * 100 >= F.greatest("n", "hub_n") * percent
+    both = F.least("common", "hub_common")
+    possible = 100 * both >= percent * (F.col("n") + F.col("hub_n") - both)
     return (
         shared.join(hubs, "key")
-        .where((F.col("id") != F.col("hub")) & fits)
+        .where((F.col("id") != F.col("hub")) & possible)
         .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
         .distinct()
     )
 
 
+def _documents_of(pairs: DataFrame) -> DataFrame:
+    """The distinct ids in pairs, as ``doc_id``."""
+    return pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+
+
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per shingle of each text."""
+    for batch in batches:
+        for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+            found = shingle_hashes(text.as_py()).view(np.int64)
+            ids = np.full(len(found), doc_id.as_py(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found)], names=["doc_id", "shingle"])
+
+
+def _common_shingles(source: DataFrame, sizes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For each document in ``pairs``, how many shingles another of them has too.
+
+    Changed words give a copy shingles of its own.  Counting them tells most
+    copies that differ too much apart without comparing them one by one.
+    """
+    involved = keep(_documents_of(pairs))
+    own = (
+        source.join(involved, "doc_id", "left_semi")
+        .mapInArrow(_shingles, "doc_id long, shingle long")
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+        .where("n = 1")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("own"))
+    )
+    return keep(
+        involved.join(sizes, "doc_id")
+        .join(own, "doc_id", "left")
+        .select("doc_id", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("common"))
+    )
+
+
 def _undecided(pairs: DataFrame, compared: DataFrame, found: DataFrame) -> DataFrame:
     """Pairs not compared yet whose documents aren't connected yet."""
     pairs = pairs.join(compared, ["a", "b"], "left_anti")
@@ -225,11 +268,16 @@ def near_duplicates(
         return keep(sketched.mapInArrow(_may_be_similar(percent), "a long, b long"))
 
     def links(pairs: DataFrame) -> DataFrame:
-        needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        compared = keep(source.join(needed, "doc_id", "left_semi"))
+        compared = keep(source.join(_documents_of(pairs), "doc_id", "left_semi"))
         return _with_both(pairs, compared, "text").mapInArrow(_confirmed(percent), "a long, b long")
 
-    shared, (central, other) = _buckets(standing)
+    shared, hubs = _buckets(standing)
+    possible = _candidates(shared, hubs[0].union(hubs[1]).distinct(), percent)
+    common = _common_shingles(source, standing, possible)
+    members = common.select(F.col("doc_id").alias("id"), "common")
+    shared = keep(shared.drop("common").join(members, "id"))
+    of_hubs = common.select(F.col("doc_id").alias("hub"), F.col("common").alias("hub_common"))
+    central, other = (keep(h.drop("hub_common").join(of_hubs, "hub")) for h in hubs)
     first = likely(_candidates(shared, central, percent))
     found = keep(components(links(first)))
     rest = likely(_undecided(_candidates(shared, other, percent), first, found))
