@@ -128,7 +128,7 @@ def _candidates(shared: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
 
     No more shingles can be in both sets than the smaller number of
     ``common`` ones.  The pairs' number grows with the members, not with
-    their square.
+    their square.  A pair comes once for each bucket that it shares.
     """
     both = F.least("common", "hub_common")
     possible = 100 * both >= percent * (F.col("n") + F.col("hub_n") - both)
@@ -136,7 +136,6 @@ def _candidates(shared: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
         shared.join(hubs, "key")
         .where((F.col("id") != F.col("hub")) & possible)
         .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-        .distinct()
     )
 
 
@@ -278,9 +277,9 @@ def near_duplicates(
     shared = keep(shared.drop("common").join(members, "id"))
     of_hubs = common.select(F.col("doc_id").alias("hub"), F.col("common").alias("hub_common"))
     central, other = (keep(h.drop("hub_common").join(of_hubs, "hub")) for h in hubs)
-    first = likely(_candidates(shared, central, percent))
+    first = likely(_candidates(shared, central, percent).distinct())
     found = keep(components(links(first)))
-    rest = likely(_undecided(_candidates(shared, other, percent), first, found))
+    rest = likely(_undecided(_candidates(shared, other, percent).distinct(), first, found))
     known = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
     found = components(known.unionByName(links(rest)))
     named = keep(
