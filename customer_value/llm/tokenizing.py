@@ -13,7 +13,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker remembers before it starts anew; about 200 bytes each.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 #: Texts are encoded together up to so many characters.
 BATCH_CHARS = 1_000_000
@@ -55,6 +55,10 @@ def groups_of_texts(batch: pa.RecordBatch) -> Iterator[tuple[list, list[str]]]:
 _WORD_END = re.compile(rb"(?<=[A-Za-z])(?=[!-&(-/:;=-@\[-`{-~])")
 
 
+#: Words that stay one word whatever a tokenizer does to letters' case and accents.
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+
 def _words(text: str) -> list[bytes]:
     """A text cut at white space and where punctuation follows a word."""
     raw = text.encode("utf-8", "replace")
@@ -73,18 +77,38 @@ class WordEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.known: dict[bytes, bytes] = {}
+        ends = [i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]
+        self.ends_word = np.zeros(1 + max(tokenizer.get_vocab().values(), default=0), bool)
+        self.ends_word[ends] = True
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of new words.
+
+        Words of letters only are encoded in one go and told apart by the
+        tokens that end a word; others may have several of those.
+        """
+        together = [word for word in words if _LETTERS.fullmatch(word.decode("utf-8"))]
+        ids = self._encoded([b" ".join(together)])[0]
+        ends = 4 * (1 + np.flatnonzero(self.ends_word[ids]))
+        if len(ends) == len(together):
+            raw, start = ids.tobytes(), 0
+            for word, end in zip(together, ends.tolist()):
+                self.known[word] = raw[start:end]
+                start = end
+        alone = [word for word in words if word not in self.known]
+        self.known.update(zip(alone, (ids.tobytes() for ids in self._encoded(alone))))
+
+    def _encoded(self, texts: list[bytes]) -> list[np.ndarray]:
+        decoded = [text.decode("utf-8") for text in texts]
+        found = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [np.array(e.ids, "<u4") for e in found]
 
     def ids(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         split = [_words(text) for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = list({word for words in split for word in words} - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast(
-            [word.decode("utf-8") for word in new], add_special_tokens=False
-        )
-        for word, e in zip(new, encoded):
-            self.known[word] = np.array(e.ids, "<u4").tobytes()
+        self._learn(list({word for words in split for word in words} - self.known.keys()))
         return (b"".join(map(self.known.__getitem__, words)) for words in split)
 
 
