@@ -10,7 +10,7 @@ whole shingle sets.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,8 +28,8 @@ MANTISSA_BITS = 10
 BAND_ROWS = 4
 BANDS = REGISTERS // BAND_ROWS
 
-#: Members that all others in a bucket are compared with, of each of two kinds.
-HUBS = 12
+#: Members that the others in a bucket are compared with in one round, at most.
+MOST_HUBS = 256
 
 #: Standard errors by which an estimate may miss the threshold.
 MARGIN = 4.0
@@ -89,54 +89,18 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _buckets(sketches: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """Members of buckets that documents share, and those they are compared with.
+def _buckets(sketches: DataFrame) -> DataFrame:
+    """Members of buckets that documents share: ``key, id, members``.
 
-    A bucket holds the documents that agree in one band.  Up to ``HUBS`` of
-    its members are hubs of the first kind: those in the fullest buckets
-    overall, which are nearest to the text that a group of copies stems from.
-    As many are of the second kind, which differ from band to band.
+    A bucket holds the documents that agree in one band.
     """
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda i: F.xxhash64(i, F.substring("registers", i * (2 * BAND_ROWS) + 1, F.lit(2 * BAND_ROWS))),
     )
-    keys = sketches.select(
-        F.col("doc_id").alias("id"),
-        F.col("n_shingles").alias("n"),
-        F.col("n_shingles").alias("common"),
-        F.explode(bands).alias("key"),
-    )
+    keys = sketches.select(F.col("doc_id").alias("id"), F.explode(bands).alias("key"))
     sizes = keep(keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"))
-    shared = keep(join_groups(keys, sizes, "key", "members"))
-    weight = shared.groupBy("id").agg(F.sum("members").alias("weight"))
-    ranked = shared.join(weight, "id")
-    orders = ([F.desc("weight"), F.col("id")], [F.xxhash64("id", "key"), F.col("id")])
-    hubs = [
-        keep(
-            ranked.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(*by)))
-            .where(F.col("place") <= HUBS)
-            .select("key", F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("n").alias("hub_common"))
-        )
-        for by in orders
-    ]
-    return shared, hubs
-
-
-def _candidates(shared: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a < b`` of members and hubs of a bucket that a link isn't ruled out for.
-
-    No more shingles can be in both sets than the smaller number of
-    ``common`` ones.  The pairs' number grows with the members, not with
-    their square.  A pair comes once for each bucket that it shares.
-    """
-    both = F.least("common", "hub_common")
-    possible = 100 * both >= percent * (F.col("n") + F.col("hub_n") - both)
-    return (
-        shared.join(hubs, "key")
-        .where((F.col("id") != F.col("hub")) & possible)
-        .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-    )
+    return keep(join_groups(keys, sizes, "key", "members"))
 
 
 def _documents_of(pairs: DataFrame) -> DataFrame:
@@ -153,36 +117,109 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found)], names=["doc_id", "shingle"])
 
 
-def _common_shingles(source: DataFrame, sizes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """For each document in ``pairs``, how many shingles another of them has too.
+def _linkable(source: DataFrame, sizes: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+    """Members of buckets that may have a link: ``key, id, n, common, place``.
 
-    Changed words give a copy shingles of its own.  Counting them tells most
-    copies that differ too much apart without comparing them one by one.
+    ``common`` counts a document's shingles that another member of any bucket
+    has too.  Changed words give a copy shingles of its own; counting them
+    tells most documents that differ too much apart without comparing them
+    one by one.  ``place`` orders the members: those in the fullest buckets
+    overall are nearest to the text that a group of copies stems from.
     """
-    involved = keep(_documents_of(pairs))
+    involved = keep(shared.groupBy("id").agg(F.sum("members").alias("weight")))
     own = (
-        source.join(involved, "doc_id", "left_semi")
+        source.join(involved.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
         .mapInArrow(_shingles, "doc_id long, shingle long")
         .groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+        .agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
         .where("n = 1")
-        .groupBy("doc_id")
+        .groupBy("id")
         .agg(F.count("*").alias("own"))
     )
-    return keep(
-        involved.join(sizes, "doc_id")
-        .join(own, "doc_id", "left")
-        .select("doc_id", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("common"))
+    linkable = (
+        involved.join(sizes, "id")
+        .join(own, "id", "left")
+        .withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
+        .where(100 * F.col("common") >= percent * F.col("n"))
+        .select("id", "n", "common", F.struct((-F.col("weight")).alias("weight"), "id").alias("place"))
+    )
+    return keep(shared.select("key", "id").join(linkable, "id"))
+
+
+def _open_buckets(waiting: DataFrame, hubs: int) -> DataFrame:
+    """Buckets whose members aren't all connected, each with its first members as hubs."""
+    nth = F.row_number().over(Window.partitionBy("key").orderBy("place"))
+    first = (
+        waiting.withColumn("nth", nth)
+        .where(F.col("nth") <= hubs)
+        .groupBy("key")
+        .agg(
+            F.collect_list(F.struct("place", "n", "common", "component")).alias("hubs"),
+            F.max("place").alias("last"),
+        )
     )
+    is_open = F.min("component") < F.max("component")
+    sizes = waiting.groupBy("key").agg(F.count("*").alias("members"), is_open.alias("is_open"))
+    return keep(sizes.where("is_open").drop("is_open").join(first, "key"))
 
 
-def _undecided(pairs: DataFrame, compared: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs not compared yet whose documents aren't connected yet."""
-    pairs = pairs.join(compared, ["a", "b"], "left_anti")
-    for side in ("a", "b"):
-        own = found.select(F.col("id").alias(side), F.col("component").alias(f"of_{side}"))
-        pairs = pairs.join(own, side, "left")
-    return pairs.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+def _undecided(waiting: DataFrame, buckets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a < b`` of hubs and later members that aren't connected but may be linked.
+
+    No more shingles can be in both sets than the smaller number of
+    ``common`` ones.
+    """
+
+    def may_link(hub):
+        both = F.least(F.col("common"), hub["common"])
+        return (
+            (hub["place"] < F.col("place"))
+            & (hub["component"] != F.col("component"))
+            & (100 * both >= percent * (F.col("n") + hub["n"] - both))
+        )
+
+    return (
+        join_groups(waiting, buckets, "key", "members")
+        .select("id", F.explode(F.filter("hubs", may_link)).alias("hub"))
+        .select(F.least("id", "hub.place.id").alias("a"), F.greatest("id", "hub.place.id").alias("b"))
+        .distinct()
+    )
+
+
+def _connected(members: DataFrame, percent: int, links: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components ``(id, component)`` of documents linked within buckets.
+
+    In each round the first members of every bucket are hubs: all later ones
+    are compared with them, unless links found so far connect the two.  Then
+    the hubs leave.  Rounds end when each bucket's members are connected, so
+    every pair in a bucket has been compared, ruled out or connected.  A
+    group of copies takes a round or two, whatever its size.
+    """
+    waiting = members.withColumn("component", F.col("id"))
+    found = members.select("id", F.col("id").alias("component")).where("false")
+    compared = None
+    hubs = 1
+    while True:
+        buckets = _open_buckets(waiting, hubs)
+        if buckets.isEmpty():
+            return found
+        pairs = _undecided(waiting, buckets, percent)
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = keep(pairs)
+        compared = pairs if compared is None else compared.unionByName(pairs)
+        linked = keep(links(pairs))
+        if not linked.isEmpty():
+            known = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
+            found = keep(components(known.unionByName(linked)))
+        left = join_groups(waiting.drop("component"), buckets.drop("hubs"), "key", "members")
+        waiting = keep(
+            left.where(F.col("place") > F.col("last"))
+            .drop("last", "members")
+            .join(found, "id", "left")
+            .withColumn("component", F.coalesce("component", "id"))
+        )
+        hubs = min(16 * hubs, MOST_HUBS)
 
 
 def _may_be_similar(percent: int):
@@ -260,28 +297,16 @@ def near_duplicates(
         filled.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
         .select("doc_id", "n_shingles", "registers")
     )
-    size = standing.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"))
-
-    def likely(pairs: DataFrame) -> DataFrame:
-        sketched = _with_both(pairs, standing, "registers").join(size, "a")
-        return keep(sketched.mapInArrow(_may_be_similar(percent), "a long, b long"))
+    sizes = standing.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
 
     def links(pairs: DataFrame) -> DataFrame:
-        compared = keep(source.join(_documents_of(pairs), "doc_id", "left_semi"))
-        return _with_both(pairs, compared, "text").mapInArrow(_confirmed(percent), "a long, b long")
-
-    shared, hubs = _buckets(standing)
-    possible = _candidates(shared, hubs[0].union(hubs[1]).distinct(), percent)
-    common = _common_shingles(source, standing, possible)
-    members = common.select(F.col("doc_id").alias("id"), "common")
-    shared = keep(shared.drop("common").join(members, "id"))
-    of_hubs = common.select(F.col("doc_id").alias("hub"), F.col("common").alias("hub_common"))
-    central, other = (keep(h.drop("hub_common").join(of_hubs, "hub")) for h in hubs)
-    first = likely(_candidates(shared, central, percent).distinct())
-    found = keep(components(links(first)))
-    rest = likely(_undecided(_candidates(shared, other, percent).distinct(), first, found))
-    known = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
-    found = components(known.unionByName(links(rest)))
+        sketched = _with_both(pairs, standing, "registers").join(sizes.withColumnRenamed("id", "a"), "a")
+        likely = keep(sketched.mapInArrow(_may_be_similar(percent), "a long, b long"))
+        compared = keep(source.join(_documents_of(likely), "doc_id", "left_semi"))
+        return _with_both(likely, compared, "text").mapInArrow(_confirmed(percent), "a long, b long")
+
+    members = _linkable(source, sizes, _buckets(standing), percent)
+    found = _connected(members, percent, links)
     named = keep(
         classes.join(found, "id", "left").select(
             "set_digest", "copies", F.coalesce("component", "id").alias("component_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from customer_value.session import checkpoint_root
+from customer_value.session import fresh_folder
 from customer_value.sources.tables import read_table
 
 
@@ -25,17 +25,28 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     )
 
 
+#: Removes a query's shuffle files when it ends, not when the driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def keep(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored in the shared checkpoint folder.
+    """``df`` computed once and stored as a table in the shared checkpoint folder.
 
-    Later reads neither repeat the work nor depend on an executor.  Spark's
-    context cleaner removes the files when the result is no longer in use and
-    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
+    Later reads neither repeat the work nor depend on an executor, so the
+    shuffle files behind it go at once.
     """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = fresh_folder(spark, "kept")
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:

@@ -83,6 +83,22 @@ def test_near_copies_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force_components(texts)
 
 
+def test_links_beyond_the_first_members_of_a_bucket_are_found(spark):
+    """Many texts share half of their words; the few links between them are all found."""
+    rng = random.Random(8)
+    shared = [f"s{i}" for i in range(60)]
+    texts = []
+    for _ in range(90):
+        own = [f"o{rng.randrange(10**6)}" for _ in range(30)]
+        for ending in ("one", "two"):
+            texts.append((len(texts), " ".join(shared + own + [ending])))
+    rng.shuffle(texts)
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    rows = near_dedup.near_duplicates(docs).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force_components(texts)
+    assert sum(r.kept for r in rows) == 90
+
+
 def test_near_copies_of_odd_rows(odd_docs, no_docs):
     rows = near_dedup.near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
