@@ -186,14 +186,43 @@ def _undecided(waiting: DataFrame, buckets: DataFrame, percent: int) -> DataFram
     )
 
 
-def _connected(members: DataFrame, percent: int, links: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _by_rare_shingles(source: DataFrame, waiting: DataFrame, percent: int) -> DataFrame:
+    """Members of open buckets regrouped, so that texts in common don't bring them together.
+
+    Similar sets share one of the rarest shingles of each, if no more than
+    the dissimilar share of the set, and one, are taken.  These become the
+    buckets, and passages that many documents have no longer do.  In the
+    bucket of the rarest shingle that two sets share, they can have in common
+    only what follows it, so ``common`` counts that.
+    """
+    members = keep(waiting.drop("key").dropDuplicates(["id"]))
+    ids = members.select(F.col("id").alias("doc_id"))
+    rows = keep(source.join(ids, "doc_id", "left_semi").mapInArrow(_shingles, "doc_id long, shingle long"))
+    counts = keep(rows.groupBy("shingle").agg(F.count("*").alias("found")))
+    rarest = F.row_number().over(Window.partitionBy("doc_id").orderBy("found", "shingle"))
+    return keep(
+        join_groups(rows, counts, "shingle", "found")
+        .withColumn("nth", rarest)
+        .where("found > 1")
+        .select(F.col("shingle").alias("key"), F.col("doc_id").alias("id"), "nth")
+        .join(members, "id")
+        .where(100 * (F.col("nth") - 1) <= (100 - percent) * F.col("n"))
+        .withColumn("common", F.col("n") - F.col("nth") + 1)
+        .drop("nth")
+    )
+
+
+def _connected(
+    source: DataFrame, members: DataFrame, percent: int, links: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Components ``(id, component)`` of documents linked within buckets.
 
     In each round the first members of every bucket are hubs: all later ones
     are compared with them, unless links found so far connect the two.  Then
     the hubs leave.  Rounds end when each bucket's members are connected, so
     every pair in a bucket has been compared, ruled out or connected.  A
-    group of copies takes a round or two, whatever its size.
+    group of copies takes a round or two, whatever its size.  What the first
+    round leaves undecided is regrouped by rare shingles.
     """
     waiting = members.withColumn("component", F.col("id"))
     found = members.select("id", F.col("id").alias("component")).where("false")
@@ -219,6 +248,9 @@ def _connected(members: DataFrame, percent: int, links: Callable[[DataFrame], Da
             .join(found, "id", "left")
             .withColumn("component", F.coalesce("component", "id"))
         )
+        if hubs == 1:
+            still_open = _open_buckets(waiting, 1).select("key")
+            waiting = _by_rare_shingles(source, waiting.join(still_open, "key", "left_semi"), percent)
         hubs = min(16 * hubs, MOST_HUBS)
 
 
@@ -306,7 +338,7 @@ def near_duplicates(
         return _with_both(likely, compared, "text").mapInArrow(_confirmed(percent), "a long, b long")
 
     members = _linkable(source, sizes, _buckets(standing), percent)
-    found = _connected(members, percent, links)
+    found = _connected(source, members, percent, links)
     named = keep(
         classes.join(found, "id", "left").select(
             "set_digest", "copies", F.coalesce("component", "id").alias("component_id")
