@@ -9,13 +9,15 @@ plus rerun leftovers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from customer_value.config import CUSTOMER, RUN_DATE, SNAPSHOT_COLUMNS
+from customer_value.config import CUSTOMER, ORDER_DATE, RUN_DATE, SNAPSHOT_COLUMNS
 from customer_value.operators.audits import checks_to_rows
+from customer_value.operators.metrics import amount_column
 
-METRIC_COLUMNS = ("recency", "frequency", "monetary", "r_score", "f_score", "m_score")
+SCORE_COLUMNS = ("r_score", "f_score", "m_score")
+METRIC_COLUMNS = ("recency", "frequency", "monetary", *SCORE_COLUMNS)
 VALUE_COLUMNS = tuple(c for c in SNAPSHOT_COLUMNS if c not in (CUSTOMER, RUN_DATE))
 
 
@@ -156,3 +158,111 @@ def compare_with_history(new: DataFrame, old: DataFrame, by_date: bool = True) -
         .otherwise("changed")
     )
     return per_key.select(*keys, change.alias("change"), "old_rows")
+
+
+def month_inventory(history: DataFrame) -> DataFrame:
+    """Rows, snapshot dates and NULL-key rows per month partition.
+
+    Counting per date first leaves one row per date to shuffle on.
+    """
+    per_date = history.groupBy(RUN_DATE).agg(
+        F.count("*").alias("n_rows"), F.count_if(F.col(CUSTOMER).isNull()).alias("null_key_rows")
+    )
+    month = F.trunc(RUN_DATE, "month").alias("snapshot_month")
+    return per_date.groupBy(month).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count("*").alias("n_dates"),
+        F.sum("null_key_rows").alias("null_key_rows"),
+    )
+
+
+def score_periods(history: DataFrame) -> DataFrame:
+    """Longest runs of successive snapshot dates with unchanged scores, per customer.
+
+    A date without the customer ends a period.  NULL keys are left out, and so
+    are customers whose scores on one date contradict each other.
+    """
+    dates = history.select(RUN_DATE).distinct()
+    numbered = dates.withColumn("nth", F.row_number().over(Window.orderBy(RUN_DATE)))
+    scores = F.struct(*SCORE_COLUMNS)
+    per_date = (
+        history.where(F.col(CUSTOMER).isNotNull())
+        .groupBy(CUSTOMER, RUN_DATE)
+        .agg(F.min(scores).alias("scores"), (F.min(scores) != F.max(scores)).alias("contradicts"))
+        .withColumn("contradicts", F.max("contradicts").over(Window.partitionBy(CUSTOMER)))
+        .where(~F.col("contradicts"))
+    )
+    # within a run, the date's number and the row's number grow together
+    same_scores = Window.partitionBy(CUSTOMER, "scores").orderBy(RUN_DATE)
+    return (
+        per_date.join(numbered, RUN_DATE)
+        .withColumn("period", F.col("nth") - F.row_number().over(same_scores))
+        .groupBy(CUSTOMER, "scores", "period")
+        .agg(
+            F.min(RUN_DATE).alias("valid_from"),
+            F.max(RUN_DATE).alias("valid_to"),
+            F.count("*").alias("n_dates"),
+        )
+        .select(CUSTOMER, "valid_from", "valid_to", "scores.*", "n_dates")
+    )
+
+
+def segment_counts(reruns: DataFrame) -> DataFrame:
+    """Customers per run date, rerun and score combination, as stored last.
+
+    ``n_final`` counts those that no later rerun replaces.
+    """
+    stored = reruns.groupBy(CUSTOMER, RUN_DATE, "rerun").agg(
+        F.max(F.struct("row_id", *SCORE_COLUMNS)).alias("last")
+    )
+    newest = F.max("last.row_id").over(Window.partitionBy(CUSTOMER, RUN_DATE))
+    return (
+        stored.select(RUN_DATE, "rerun", "last.*", newest.alias("newest"))
+        .groupBy(RUN_DATE, "rerun", *SCORE_COLUMNS)
+        .agg(
+            F.count("*").alias("n_customers"),
+            F.count_if(F.col("row_id") == F.col("newest")).alias("n_final"),
+        )
+    )
+
+
+def returns_after_snapshots(history: DataFrame, orders: DataFrame, days: int) -> DataFrame:
+    """Per run date and score combination, who ordered in the ``days`` after, and for how much.
+
+    Orders are added up per customer and day before the join, so a customer
+    with very many orders brings at most one row per day.
+    """
+    first, last = history.agg(F.min(RUN_DATE), F.max(F.date_add(RUN_DATE, days))).first()
+    daily = (
+        orders.where((F.col(ORDER_DATE) > F.lit(first)) & (F.col(ORDER_DATE) <= F.lit(last)))
+        .groupBy(CUSTOMER, ORDER_DATE)
+        .agg(F.sum(amount_column(orders)).alias("amount"))
+    )
+    segment = [RUN_DATE, *SCORE_COLUMNS]
+    members = history.where(F.col(CUSTOMER).isNotNull()).select(CUSTOMER, *segment).distinct()
+    later = (F.col(ORDER_DATE) > F.col(RUN_DATE)) & (F.col(ORDER_DATE) <= F.date_add(RUN_DATE, days))
+    same_customer = members[CUSTOMER] == daily[CUSTOMER]
+    return (
+        members.join(daily, same_customer & later, "left")
+        .groupBy(members[CUSTOMER], *segment)
+        .agg(F.count(ORDER_DATE).alias("order_days"), F.sum("amount").alias("amount"))
+        .groupBy(*segment)
+        .agg(
+            F.count("*").alias("n_customers"),
+            F.count_if(F.col("order_days") > 0).alias("n_returned"),
+            F.sum("amount").cast("decimal(28,2)").alias("later_amount"),
+        )
+    )
+
+
+def changed_scores(stored: DataFrame, clean: DataFrame) -> DataFrame:
+    """Customers whose scores differ between two snapshots of one date, or that one lacks."""
+    scores = F.struct(*SCORE_COLUMNS)
+    return (
+        stored.select(CUSTOMER, scores.alias("stored"))
+        .unionByName(clean.select(CUSTOMER, scores.alias("clean")), allowMissingColumns=True)
+        .groupBy(CUSTOMER)
+        .agg(F.max("stored").alias("stored"), F.max("clean").alias("clean"))
+        .where(~F.col("stored").eqNullSafe(F.col("clean")))
+        .select(CUSTOMER, "stored.*", *[F.col(f"clean.{c}").alias(f"clean_{c}") for c in SCORE_COLUMNS])
+    )

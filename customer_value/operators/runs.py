@@ -27,6 +27,16 @@ def run_trigger(requests: DataFrame) -> DataFrame:
     )
 
 
+def request_counts(requests: DataFrame) -> DataFrame:
+    """Accepted and rejected requests per environment, dataset and trigger kind."""
+    accepted = strict_date(F.col("run_date")).isNotNull()
+    return (
+        requests.dropDuplicates(["request_id"])
+        .groupBy("env", "dataset", "trigger")
+        .agg(F.count_if(accepted).alias("accepted"), F.count_if(~accepted).alias("rejected"))
+    )
+
+
 def valid_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
     """Requests with a well-formed run date, as DATE.
 

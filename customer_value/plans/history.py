@@ -68,3 +68,23 @@ def history_drift_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy(RUN_DATE, "change")
         .agg(F.count(F.lit(1)).alias("n_keys"))
     )
+
+
+def history_month_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, dates and NULL-key rows per month of the history."""
+    return ops.month_inventory(read_history(spark, tables_dir))
+
+
+def score_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of unchanged scores per customer."""
+    return ops.score_periods(read_history(spark, tables_dir))
+
+
+def score_segment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per run date and score combination, as each rerun stored them."""
+    return ops.segment_counts(read_table(spark, tables_dir, "snapshot_reruns"))
+
+
+def score_backtest(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
+    """Per stored run date and score combination, who ordered again and for how much."""
+    return ops.returns_after_snapshots(read_history(spark, tables_dir), read_orders(spark, tables_dir), days)

@@ -10,6 +10,7 @@ from customer_value.functions.dates import fire_instant, parse_run_date
 from customer_value.functions.dates import week_anchors as anchors_of
 from customer_value.operators import audits
 from customer_value.operators.metrics import day_ranges, shift
+from customer_value.operators.reconciliation import reconcile_exports
 from customer_value.plans.scoring import BACKFILL_END, BACKFILL_START, DEFAULT_RUN_DATE, ORDERS_TABLE, weekly_dates
 from customer_value.session import fresh_folder
 from customer_value.sources.records import record_checks
@@ -101,3 +102,9 @@ def stale_snapshot_dates(
     """For each weekly run date, order rows in its window that arrived after it fired."""
     orders = read_columns(spark, tables_dir, ORDERS_TABLE, [CUSTOMER, ORDER_DATE, "loaded_at"])
     return late_rows_per_run(orders, weekly_dates(start, end))
+
+
+def export_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export run, the rows appended against the order rows loaded by its start."""
+    orders = read_columns(spark, tables_dir, ORDERS_TABLE, ("loaded_at",))
+    return reconcile_exports(read_table(spark, tables_dir, "export_files"), orders)
