@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from customer_value.llm import decontamination, exact_dedup, near_dedup, packing, quality
 from customer_value.llm.queries import GOOD_QUALITY, new_index, quality_model
-from customer_value.llm.tables import documents, without
+from customer_value.llm.tables import documents, removing_kept, without, write_table
 from customer_value.llm.tokenizing import tokenizer_file
 from customer_value.session import fresh_folder
 from customer_value.sources.tables import read_table
@@ -60,10 +60,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents, each to what the one before wrote."""
+    """Apply all stages to the stored documents, each to what the one before wrote.
+
+    A stage's intermediate tables go once its result is written.
+    """
     docs = documents(spark, tables_dir)
     folder = fresh_folder(spark, "corpus_pipeline")
     for name, stage in STAGES:
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        with removing_kept(spark):
+            docs = write_table(stage(spark, docs, tables_dir), f"{folder}/{name}")
     return docs

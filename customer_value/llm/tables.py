@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,14 +33,17 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def keep(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored as a table in the shared checkpoint folder.
+#: Folders that ``keep`` has made since the innermost ``removing_kept`` block began.
+_KEPT: ContextVar[list[str] | None] = ContextVar("kept", default=None)
+
+
+def write_table(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back.
 
     Later reads neither repeat the work nor depend on an executor, so the
     shuffle files behind it go at once.
     """
     spark = df.sparkSession
-    folder = fresh_folder(spark, "kept")
     before = spark.conf.get(SHUFFLE_CLEANUP, None)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
@@ -49,6 +56,34 @@ def keep(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored as a table in the shared checkpoint folder."""
+    folder = fresh_folder(df.sparkSession, "kept")
+    made = _KEPT.get()
+    if made is not None:
+        made.append(folder)
+    return write_table(df, folder)
+
+
+@contextmanager
+def removing_kept(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``keep`` makes in this block when it ends.
+
+    Write results inside the block: DataFrames that read from those tables
+    can't be computed after it.
+    """
+    made: list[str] = []
+    outer = _KEPT.set(made)
+    try:
+        yield
+    finally:
+        _KEPT.reset(outer)
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(settings).delete(path, True)
+
+
 def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose id is not in ``dropped``; null ids stay."""
     gone = dropped.select(F.col(dropped.columns[0]).alias("__dropped"))
