@@ -133,28 +133,21 @@ def compare_with_history(new: DataFrame, old: DataFrame, by_date: bool = True) -
     in all six metric and score columns.
     """
     keys = [CUSTOMER, RUN_DATE] if by_date else [CUSTOMER]
-    o = old.select(*keys, *[F.col(c).alias(f"o_{c}") for c in METRIC_COLUMNS], F.lit(1).alias("_old"))
-    n = new.select(*[F.col(k).alias(f"n_{k}") for k in keys],
-                   *[F.col(c).alias(f"n_{c}") for c in METRIC_COLUMNS], F.lit(1).alias("_new"))
-    cond = None
-    for k in keys:
-        c = o[k].eqNullSafe(n[f"n_{k}"])
-        cond = c if cond is None else cond & c
-    joined = o.join(n, cond, "full_outer")
-    equal = None
-    for c in METRIC_COLUMNS:
-        e = F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}"))
-        equal = e if equal is None else equal & e
-    key_cols = [F.coalesce(F.col(k), F.col(f"n_{k}")).alias(k) for k in keys]
-    per_key = joined.groupBy(*key_cols).agg(
-        F.count("_old").alias("old_rows"),
-        F.max("_new").alias("_has_new"),
-        F.count_if(F.col("_old").isNotNull() & ~equal).alias("_diff"),
+    values = F.struct(*METRIC_COLUMNS)
+    rows = old.select(*keys, values.alias("old")).unionByName(
+        new.select(*keys, values.alias("new")), allowMissingColumns=True
     )
+    per_key = rows.groupBy(*keys).agg(
+        F.count("old").alias("old_rows"),
+        F.min("old").alias("least"),
+        F.max("old").alias("most"),
+        F.max("new").alias("new"),
+    )
+    is_same = F.col("new").eqNullSafe(F.col("least")) & F.col("new").eqNullSafe(F.col("most"))
     change = (
         F.when(F.col("old_rows") == 0, "added")
-        .when(F.col("_has_new").isNull(), "removed")
-        .when(F.col("_diff") == 0, "same")
+        .when(F.col("new").isNull(), "removed")
+        .when(is_same, "same")
         .otherwise("changed")
     )
     return per_key.select(*keys, change.alias("change"), "old_rows")

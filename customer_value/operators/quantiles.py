@@ -265,44 +265,6 @@ def exact_quantiles(
     return spark.createDataFrame(rows, schema)
 
 
-def approx_quantiles(
-    values: DataFrame,
-    value_col: str,
-    by: Sequence[str] = (),
-    percents: Sequence[int] = (33, 67),
-    accuracy: int = 10000,
-) -> DataFrame:
-    """Like ``exact_quantiles`` but from a mergeable sketch in one pass.
-
-    Each boundary is a value present in the data whose rank is within
-    ``n / accuracy`` of the exact rank; boundaries never decrease with ``k``.
-    """
-    by = list(by)
-    v = _values(values, value_col, by)
-    fractions = [k / 100.0 for k in percents]
-    ks = F.array(*[F.lit(int(k)) for k in percents])
-    sketch = v.groupBy(*by).agg(
-        F.percentile_approx("_x", fractions, accuracy).alias("_q"),
-        F.count(F.lit(1)).alias("_n"),
-    ).where(F.col("_n") > 0)
-    return sketch.select(*by, F.posexplode("_q").alias("_pos", value_col)).select(
-        *by, F.element_at(ks, F.col("_pos") + 1).alias("k"), value_col
-    )
-
-
-def quantiles(
-    values: DataFrame,
-    value_col: str,
-    by: Sequence[str] = (),
-    percents: Sequence[int] = (33, 67),
-    exact: bool = True,
-    accuracy: int = 10000,
-) -> DataFrame:
-    if exact:
-        return exact_quantiles(values, value_col, by, percents)
-    return approx_quantiles(values, value_col, by, percents, accuracy)
-
-
 def cutpoints(
     metrics: DataFrame,
     by: Sequence[str] = (),
@@ -312,8 +274,8 @@ def cutpoints(
 
     Recency cut points come from every group row; monetary ones from the
     non-NULL totals, the NULL-key row included.  A group with no monetary
-    total has NULL monetary cut points.  In exact mode both metrics share
-    the selection passes.
+    total has NULL monetary cut points.  Both metrics share the passes over
+    the data: several in exact mode, one otherwise.
     """
     by = list(by)
     rl, rh = config.recency_percents
@@ -336,17 +298,14 @@ def cutpoints(
             for g in groups
         ]
         return spark.createDataFrame(rows, schema)
-    rq = approx_quantiles(metrics, "recency", by, sorted({rl, rh}), config.approx_accuracy)
-    mq = approx_quantiles(metrics, "monetary", by, sorted({ml, mh}), config.approx_accuracy)
-    r = rq.groupBy(*by).agg(
-        F.max(F.when(F.col("k") == rl, F.col("recency"))).alias("r_low"),
-        F.max(F.when(F.col("k") == rh, F.col("recency"))).alias("r_high"),
+    sketches = metrics.groupBy(*by).agg(
+        F.percentile_approx("recency", [rl / 100, rh / 100], config.approx_accuracy).alias("r"),
+        F.percentile_approx("monetary", [ml / 100, mh / 100], config.approx_accuracy).alias("m"),
     )
-    m = mq.groupBy(*by).agg(
-        F.max(F.when(F.col("k") == ml, F.col("monetary"))).alias("m_low"),
-        F.max(F.when(F.col("k") == mh, F.col("monetary"))).alias("m_high"),
+    return sketches.select(
+        *by,
+        F.col("r")[0].alias("r_low"),
+        F.col("r")[1].alias("r_high"),
+        F.col("m")[0].alias("m_low"),
+        F.col("m")[1].alias("m_high"),
     )
-    if by:
-        return r.join(m, by, "left")
-    # Without groups each side holds at most one row.
-    return r.join(m, F.lit(True), "left")

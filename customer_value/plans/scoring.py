@@ -19,7 +19,7 @@ from customer_value.operators.metrics import (
     customer_metrics,
 )
 from customer_value.operators.metrics import orders_by_run_date as pair_orders
-from customer_value.operators.quantiles import cutpoints, quantiles
+from customer_value.operators.quantiles import cutpoints, exact_quantiles
 from customer_value.operators.scoring import materialize, score_metrics
 from customer_value.sources.tables import read_columns, read_table
 
@@ -103,23 +103,21 @@ def requested_date_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_calendar(read_orders(spark, tables_dir), dates)
 
 
-def _vector(spark, tables_dir, run_date, column, exact) -> DataFrame:
-    d = parse_run_date(run_date)
-    config = ScoringConfig() if exact else ScoringConfig().approximate()
-    metrics = materialize(customer_metrics(read_orders(spark, tables_dir), d, config))
-    return quantiles(metrics, column, (), ALL_PERCENTS, exact, config.approx_accuracy)
+def _vector(spark, tables_dir, run_date, column) -> DataFrame:
+    metrics = materialize(customer_metrics(read_orders(spark, tables_dir), parse_run_date(run_date)))
+    return exact_quantiles(metrics, column, (), ALL_PERCENTS)
 
 
 def recency_quantiles(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Exact percentile boundaries 0..100 of customer recency."""
-    return _vector(spark, tables_dir, run_date, "recency", True).select(
+    return _vector(spark, tables_dir, run_date, "recency").select(
         F.col("k").cast("int").alias("k"), "recency"
     )
 
 
 def monetary_quantiles(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Exact percentile boundaries 0..100 of non-NULL customer monetary totals."""
-    return _vector(spark, tables_dir, run_date, "monetary", True).select(
+    return _vector(spark, tables_dir, run_date, "monetary").select(
         F.col("k").cast("int").alias("k"), "monetary"
     )
 
@@ -128,11 +126,13 @@ def quantile_vectors_approx(spark: SparkSession, tables_dir: str, run_date=DEFAU
     """Approximate percentile vectors 0..100 of recency and monetary, side by side."""
     d = parse_run_date(run_date)
     config = ScoringConfig().approximate()
-    metrics = materialize(customer_metrics(read_orders(spark, tables_dir), d, config))
-    r = quantiles(metrics, "recency", (), ALL_PERCENTS, False, config.approx_accuracy)
-    m = quantiles(metrics, "monetary", (), ALL_PERCENTS, False, config.approx_accuracy)
-    return r.join(m, "k", "left").select(
-        F.col("k").cast("int").alias("k"), "recency", "monetary"
+    fractions = [k / 100 for k in ALL_PERCENTS]
+    vectors = customer_metrics(read_orders(spark, tables_dir), d, config).agg(
+        F.percentile_approx("recency", fractions, config.approx_accuracy).alias("recency"),
+        F.percentile_approx("monetary", fractions, config.approx_accuracy).alias("monetary"),
+    )
+    return vectors.select(F.posexplode("recency").alias("k", "recency"), "monetary").select(
+        "k", "recency", F.get("monetary", F.col("k")).alias("monetary")
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from customer_value.config import CUSTOMER, ORDER_DATE, RUN_DATE, ScoringConfig
+from customer_value.functions import scores
 from customer_value.functions.dates import fire_instant, parse_run_date, strict_date, weekly_run_dates as calendar
 from customer_value.functions.status import SUCCESS, encode_payload
 from customer_value.operators import runs
@@ -96,7 +97,10 @@ def recency_score(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DAT
 
 def frequency_score(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Frequency band per customer key."""
-    return customer_scores(spark, tables_dir, run_date).select(CUSTOMER, "frequency", "f_score")
+    known = F.when(F.col(CUSTOMER).isNotNull(), F.col("frequency"))
+    return customer_metrics(spark, tables_dir, run_date).select(
+        CUSTOMER, known.alias("frequency"), scores.frequency_score(known).alias("f_score")
+    )
 
 
 def monetary_score(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
