@@ -43,10 +43,6 @@ def rank_of(k: int, n: int) -> int:
     return max(1, (k * n + 99) // 100)
 
 
-def _values(values: DataFrame, value_col: str, by: Sequence[str]) -> DataFrame:
-    return values.select(*by, F.col(value_col).alias("_x")).where(F.col("_x").isNotNull())
-
-
 def _common_type(types) -> T.DataType:
     """A type every value column converts to exactly (decimal), else DOUBLE."""
     scale = 0
