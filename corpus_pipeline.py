@@ -34,8 +34,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    copies = near_dedup.near_duplicates(docs).where(~F.col("kept"))
+    """One document of each group of texts at least 80 % alike: the one with the smallest id."""
+    copies = near_dedup.near_duplicates(docs, percent=80).where(~F.col("kept"))
     return without(docs, copies.select("doc_id"))
 
 

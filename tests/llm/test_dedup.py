@@ -4,6 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from customer_value.llm import exact_dedup, line_dedup, near_dedup
 from customer_value.llm.groups import components
 from customer_value.llm.queries import new_index
@@ -83,6 +84,14 @@ def test_near_copies_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force_components(texts)
 
 
+def test_the_corpus_keeps_one_of_texts_that_are_80_percent_alike(spark):
+    words = [f"w{i}" for i in range(100)]
+    changed = [f"other{i}" if i in (30, 60) else w for i, w in enumerate(words)]
+    rows = [(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(reversed(words)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")  # 86 of 106 shingles are in both 1 and 2
+    assert sorted(r.doc_id for r in corpus_pipeline.dissimilar_documents(spark, docs, "").collect()) == [1, 3]
+
+
 def test_links_beyond_the_first_members_of_a_bucket_are_found(spark):
     """Many texts share half of their words; the few links between them are all found."""
     rng = random.Random(8)
