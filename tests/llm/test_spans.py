@@ -106,6 +106,30 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 7), (2, 7)}
 
 
+def leaks(spark, item, *texts):
+    """Which of the texts hold the item."""
+    found = decontamination.contaminated(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame([(1, item)], "item_id long, text string"),
+    )
+    return sorted(r.doc_id for r in found.collect())
+
+
+def test_leaks_with_added_words_and_punctuation(spark):
+    item = (
+        "On the market Tom has 12 apples and 30 pears, then sells some of the fruit to a friend who pays "
+        "with coins, and in the evening Tom counts 12 apples again while the pears are all gone by now."
+    )
+    texts = [
+        item,
+        item.replace("12 apples again", "12, apples again"),
+        item.replace("then sells", "then quickly sells"),
+        item.replace("evening Tom", "evening, Tom,"),
+        item.replace("12 apples again", "17 apples again"),
+    ]
+    assert leaks(spark, item, *texts) == [0, 1, 2, 3]
+
+
 def test_leaks_without_rows(spark, odd_docs, no_docs):
     items = spark.createDataFrame([(1, "nothing of this is in any of those documents")], "item_id long, text string")
     assert decontamination.contaminated(odd_docs, items).count() == 0
