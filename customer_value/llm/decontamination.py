@@ -48,7 +48,8 @@ def _marked(spaced: Column) -> Column:
     words lose case and punctuation.
     """
     named = F.regexp_replace(spaced, r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+(?![\p{L}\p{N}])", NAME)
-    counted = F.regexp_replace(F.lower(named), r"(?<![\p{L}\p{N}])[$€£+-]?[0-9]+(?:[.,:/][0-9]+)*%?", NUMBER)
+    opened = F.regexp_replace(named, r"(?<![\p{L}\p{N}'’-])\p{Lu}\p{Ll}+(?![\p{L}\p{N}])", f"{MAYBE}$0{MAYBE}")
+    counted = F.regexp_replace(F.lower(opened), r"(?<![\p{L}\p{N}])[$€£+-]?[0-9]+(?:[.,:/][0-9]+)*%?", NUMBER)
     measured = F.regexp_replace(
         counted, rf"(?<={NUMBER} ){MAYBE}?(?:{UNITS})(?![\p{{L}}\p{{N}}]){MAYBE}?", UNIT
     )

@@ -130,6 +130,20 @@ def test_leaks_with_added_words_and_punctuation(spark):
     assert leaks(spark, item, *texts) == [0, 1, 2, 3]
 
 
+def test_leaks_of_items_with_names_at_the_start_of_sentences(spark):
+    item = "Tom has 5 apples. Anna has 7 apples. How many apples do they have together in all?"
+    texts = [
+        "Bob has 3 apples. Jane has 9 apples. How many apples do they have together in all?",
+        "A question: Bob has 3 apples. Jane has 9 apples. How many apples do they have together in all?",
+        "Here Bob has 3 apples, Jane has 9 apples. How many apples do they have together in all?",
+        "Bob likes 3 pears. Jane eats 9 plums. How many of them do they have left in the end?",
+    ]
+    assert leaks(spark, item, *texts) == [0, 1, 2]
+    again = "Tom has 12 apples and gives 5 of them away, so how many apples does Tom have after 3 days?"
+    other = again.replace("Tom", "Bob").replace("12", "40")
+    assert leaks(spark, again, other, other.replace("does Bob", "does Jim")) == [0]
+
+
 def test_leaks_without_rows(spark, odd_docs, no_docs):
     items = spark.createDataFrame([(1, "nothing of this is in any of those documents")], "item_id long, text string")
     assert decontamination.contaminated(odd_docs, items).count() == 0
