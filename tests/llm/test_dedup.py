@@ -150,6 +150,21 @@ def test_repeated_lines_keep_the_first_and_the_offsets(spark):
     assert rows[3].text == ""
 
 
+def test_repeated_passages_inside_lines_are_removed(spark):
+    passage = (
+        "The river rose by two metres within one single night. Nobody slept.\n"
+        "In the morning all of the boats were gone. Why?"
+    )
+    text = f"Nobody slept. Second text. {passage} More follows."
+    docs = spark.createDataFrame(
+        [(1, f"First text. {passage} It ends."), (2, text), (3, "Why? Nobody slept.")], "doc_id long, text string"
+    )
+    rows = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert rows[1].text == f"First text. {passage} It ends." and rows[3].text == "Why? Nobody slept."
+    assert rows[2].text == "Nobody slept. Second text.\nMore follows."
+    assert " ".join(text[s.start : s.end] for s in rows[2].removed).split() == passage.split()
+
+
 def test_repeated_lines_of_odd_rows(odd_docs, no_docs):
     rows = line_dedup.remove_repeated_lines(odd_docs, min_words=4).collect()
     assert len(rows) >= odd_docs.count()
