@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from customer_value.llm import (
+    bpe,
     decontamination,
     exact_dedup,
     html_text,
@@ -16,6 +17,7 @@ from customer_value.llm import (
     quality,
     secret_scan,
     token_counts,
+    whitening,
 )
 from customer_value.llm.spans import count_of, listing
 from customer_value.llm.tables import documents
@@ -127,3 +129,20 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page and its length."""
     found = html_text.extract_text(read_table(spark, tables_dir, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of tokens, and digests of its token ids and of what they decode to."""
+    definition = tokenizer_file("word_bpe_49k.json")
+    found = bpe.decode(bpe.encode(documents(spark, tables_dir), definition), definition)
+    return found.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"), components=32)

@@ -12,8 +12,11 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: Words whose ids a worker remembers before it starts anew; about 200 bytes each.
-REMEMBERED_WORDS = 1_000_000
+#: Memory for the chunks of text whose ids a worker remembers.
+REMEMBERED_BYTES = 160_000_000
+
+#: What Python needs for one remembered chunk beside its letters and ids.
+ENTRY_BYTES = 170
 
 #: Texts are encoded together up to so many characters.
 BATCH_CHARS = 1_000_000
@@ -59,7 +62,39 @@ _WORD_END = re.compile(rb"(?<=[A-Za-z])(?=[!-&(-/:;=-@\[-`{-~])")
 _LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
-def _words(text: str) -> list[bytes]:
+class Remembered:
+    """Byte strings by key, those not used for long forgotten first.
+
+    There are two generations.  Once the recent one fills half of the limit,
+    it becomes the older one, whose entries return when they are used and are
+    dropped otherwise.
+    """
+
+    def __init__(self, limit: int):
+        self.limit = limit
+        self.size = 0
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def add(self, key: bytes, value: bytes) -> None:
+        self.recent[key] = value
+        self.size += len(key) + len(value) + ENTRY_BYTES
+
+    def recall(self, keys: set[bytes]) -> list[bytes]:
+        """Put known keys among the recent ones; returns the unknown ones."""
+        if self.size > self.limit // 2:
+            self.older, self.recent, self.size = self.recent, {}, 0
+        unknown = []
+        for key in keys - self.recent.keys():
+            value = self.older.pop(key, None)
+            if value is None:
+                unknown.append(key)
+            else:
+                self.add(key, value)
+        return unknown
+
+
+def chunks(text: str) -> list[bytes]:
     """A text cut at white space and where punctuation follows a word."""
     raw = text.encode("utf-8", "replace")
     if b"<|" not in raw:  # a special token's name must stay in one piece
@@ -76,7 +111,7 @@ class WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.known: dict[bytes, bytes] = {}
+        self.known = Remembered(REMEMBERED_BYTES)
         ends = [i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]
         self.ends_word = np.zeros(1 + max(tokenizer.get_vocab().values(), default=0), bool)
         self.ends_word[ends] = True
@@ -93,10 +128,11 @@ class WordEncoder:
         if len(ends) == len(together):
             raw, start = ids.tobytes(), 0
             for word, end in zip(together, ends.tolist()):
-                self.known[word] = raw[start:end]
+                self.known.add(word, raw[start:end])
                 start = end
-        alone = [word for word in words if word not in self.known]
-        self.known.update(zip(alone, (ids.tobytes() for ids in self._encoded(alone))))
+        alone = [word for word in words if word not in self.known.recent]
+        for word, ids in zip(alone, self._encoded(alone)):
+            self.known.add(word, ids.tobytes())
 
     def _encoded(self, texts: list[bytes]) -> list[np.ndarray]:
         decoded = [text.decode("utf-8") for text in texts]
@@ -105,11 +141,10 @@ class WordEncoder:
 
     def ids(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        split = [_words(text) for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        self._learn(list({word for words in split for word in words} - self.known.keys()))
-        return (b"".join(map(self.known.__getitem__, words)) for words in split)
+        split = [chunks(text) for text in texts]
+        self._learn(self.known.recall({word for words in split for word in words}))
+        ids_of = self.known.recent.__getitem__
+        return (b"".join(map(ids_of, words)) for words in split)
 
 
 @lru_cache(maxsize=2)
