@@ -35,6 +35,17 @@ REMEMBERED_PAIRS = 500_000
 TOKENS_AT_ONCE = 1_000_000
 
 
+@lru_cache(maxsize=1)
+def token_strings(definition: str) -> list[str]:
+    """A tokenizer file's tokens by id."""
+    file = json.loads(definition)
+    named = file["model"]["vocab"] | {token["content"]: token["id"] for token in file["added_tokens"]}
+    strings = [""] * (1 + max(named.values()))
+    for token, i in named.items():
+        strings[i] = token
+    return strings
+
+
 class Vocabulary:
     """The tokens of a tokenizer file and how merges build them.
 
@@ -53,10 +64,7 @@ class Vocabulary:
         self.special = {token["content"]: token["id"] for token in file["added_tokens"]}
         if not all(name.startswith("<|") and len(name.split()) == 1 for name in self.special):
             raise ValueError("special tokens must begin with <| and have no spaces")
-        named = {**ids, **self.special}
-        self.strings = [""] * (1 + max(named.values()))
-        for token, i in named.items():
-            self.strings[i] = token
+        self.size = 1 + max({**ids, **self.special}.values())
         #: When a merge makes a token, and from which two.
         self.made: dict[int, tuple[int, int, int]] = {}
         #: When two neighbouring tokens are merged.
@@ -106,7 +114,7 @@ class Vocabulary:
             letters += END
         last = [-1] * (len(letters) + 1)
         before = [0] * (len(letters) + 1)
-        known, width = self.compatible, len(self.strings)
+        known, width = self.compatible, self.size
         for at, (token, size) in self.automaton.iter(letters):
             if last[at + 1] >= 0:
                 continue
@@ -129,10 +137,6 @@ class Vocabulary:
             at = before[at]
         return ids[::-1]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """Tokens as they stand in the vocabulary, with spaces between them."""
-        return " ".join(map(self.strings.__getitem__, ids.tolist()))
-
 
 class Encoder:
     """Encodes texts; chunks between white space are encoded once and remembered.
@@ -209,20 +213,20 @@ def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: s
 
 
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
-    """``(doc_id, ids, decoded)``: what the token ids of ``encode`` stand for.
+    """``(doc_id, ids, decoded)``: the tokens that ``encode`` gave, with spaces between them.
 
-    Such a tokenizer drops white space and case, so this is the text in
-    tokens and not the original one.
+    Such a tokenizer drops white space and case, so the original text can't
+    be had back.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = encoder(definition).vocabulary
+        string = token_strings(definition).__getitem__
         for batch in batches:
             start, size = 0, 0
             found: list[str] = []
             for row, ids in enumerate(batch.column("ids"), 1):
                 tokens = np.frombuffer(ids.as_buffer() or b"", "<u4")
-                found.append(decoder.decode(tokens))
+                found.append(" ".join(map(string, tokens.tolist())))
                 size += len(tokens)
                 if size >= TOKENS_AT_ONCE or row == batch.num_rows:
                     some = batch.slice(start, row - start)

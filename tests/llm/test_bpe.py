@@ -35,9 +35,7 @@ def test_random_words_equal_merging(definition):
     rng = random.Random(8)
     letters = "aabbeeinnstthé'1!-"
     texts = TEXTS + ["".join(rng.choices(letters + "  ", k=rng.randrange(300))) for _ in range(400)]
-    encoder = bpe.Encoder(definition)
-    found = list(encoder.ids(texts))
-    assert [(ids, encoder.vocabulary.decode(np.frombuffer(ids, "<u4"))) for ids in found] == whole(definition, texts)
+    assert list(bpe.Encoder(definition).ids(texts)) == [ids for ids, _ in whole(definition, texts)]
 
 
 def test_odd_rows(odd_docs, no_docs, definition):
