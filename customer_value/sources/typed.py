@@ -7,10 +7,15 @@ reports the outcome as a boolean instead of raising.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from customer_value.config import RUN_DATE
+
 #: The folders that hold a table's loads are named for this column.
 LOAD = "load"
 
@@ -92,7 +97,11 @@ def publish_table(
 
     Labels become table properties named ``label.<key>``; the table and
     column descriptions are given by the caller.  Returns the table name.
+    Raises ValueError for a name that isn't made of letters, digits and
+    underscores: names become folders, and they may come from data.
     """
+    if not all(re.fullmatch(r"\w+", name, re.ASCII) for name in (schema, table)):
+        raise ValueError(f"{schema}.{table} is not a valid table name")
     path = f"{location.rstrip('/')}/{schema}.db/{table}"
     df.write.mode("overwrite").parquet(path)
     spark.sql(
@@ -109,3 +118,36 @@ def publish_table(
     for column, comment in (column_comments or {}).items():
         spark.sql(f"ALTER TABLE {name} ALTER COLUMN `{column}` COMMENT {_quote(comment)}")
     return f"{schema}.{table}"
+
+
+def publish_routed(
+    spark: SparkSession,
+    snapshots: DataFrame,
+    runs: DataFrame,
+    location: str,
+    labels: dict[str, str] | None = None,
+    table_comment: str | None = None,
+    column_comments: dict[str, str] | None = None,
+) -> list[str]:
+    """Publish to every routed table the snapshots of the run dates requested for it.
+
+    ``runs`` has ``snapshot_schema, export_table, run_date``; each pair of the
+    first two names a table, and only those names reach the driver.  Labels
+    and descriptions are attached to every table.  Raises ValueError, writing
+    nothing, if schemas differ only by case and the session ignores case: one
+    would replace the other.
+    """
+    names = runs.select("snapshot_schema", "export_table").dropna().distinct().collect()
+    tables = sorted((r["snapshot_schema"], r["export_table"]) for r in names)
+    folded = {(schema.lower(), table.lower()) for schema, table in tables}
+    if len(folded) < len(tables) and spark.conf.get("spark.sql.caseSensitive") != "true":
+        raise ValueError("schemas differ only by case; set spark.sql.caseSensitive to publish them")
+    published = []
+    for schema, table in tables:
+        routed = (F.col("snapshot_schema") == schema) & (F.col("export_table") == table)
+        dates = runs.where(routed).select(F.col("run_date").alias(RUN_DATE)).distinct()
+        rows = snapshots.join(F.broadcast(dates), RUN_DATE, "left_semi").select(snapshots.columns)
+        published.append(
+            publish_table(spark, rows, location, schema, table, labels, table_comment, column_comments)
+        )
+    return published

@@ -7,7 +7,7 @@ stopped.  Sinks are Parquet file sinks (exactly once) or idempotent
 unreadable messages are flagged, not fatal.
 
 Deduplication is exact by default: the state holds one entry per message
-id, and completion messages are few (one per run), so it stays small.  For
+id, on the executors' disks rather than in their memory.  For
 very long-lived streams a ``lateness`` can bound it instead: every delivery
 of a message carries the message's publish time, so a watermark on
 ``publish_time`` lets the state forget a message once passed, at the price
@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from customer_value.config import COMPLETION_TIMEOUT_SECONDS, MESSAGE_RETENTION_SECONDS
 from customer_value.functions.dates import seconds_between, strict_date
@@ -103,6 +103,23 @@ def decoded_messages(pulls: DataFrame, lateness: str | None = None) -> DataFrame
     )
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query whose state lies in RocksDB, leaving the session's setting as it was.
+
+    A query that resumes keeps the store that it began with.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def _run(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
@@ -117,16 +134,15 @@ def run_status_stream(
     spark: SparkSession, pulls: DataFrame, paths: StreamPaths, lateness: str | None = None
 ) -> None:
     """Decode and deduplicate messages into a Parquet sink, draining what has landed."""
-    query = (
+    writer = (
         decoded_messages(pulls, lateness)
         .writeStream.format("parquet")
         .option("path", paths.sink)
         .option("checkpointLocation", paths.checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
-    _run(query)
+    _run(_start(spark, writer))
 
 
 def read_status_sink(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -134,23 +150,18 @@ def read_status_sink(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return read_if_present(spark, paths.sink, schema)
 
 
-def run_success_stream(
-    spark: SparkSession, pulls: DataFrame, paths: StreamPaths, lateness: str | None = None
-) -> None:
-    """Keep the log of distinct (run date, message id) successes current.
+def run_success_stream(spark: SparkSession, pulls: DataFrame, paths: StreamPaths) -> None:
+    """Keep the log of success deliveries, by run date and message id, current.
 
-    Each micro-batch overwrites only its own ``batch=<id>`` partition, so a
+    A redelivered message is logged again: its readers count distinct ids, so
+    the stream has no state to keep.  Each micro-batch overwrites only its own ``batch=<id>`` partition, so a
     batch replayed after a failure replaces its earlier output.
     """
-    successes = _dedupe(
-        pulls.select(
-            F.col("message.message_id").alias("message_id"),
-            F.col("message.publish_time").alias("publish_time"),
-            success_date(decode_payload(F.col("message.data"))).alias("run_date_text"),
-        ).where(F.col("run_date_text").isNotNull()),
-        ["run_date_text", "message_id"],
-        lateness,
-    )
+    successes = pulls.select(
+        F.col("message.message_id").alias("message_id"),
+        F.col("message.publish_time").alias("publish_time"),
+        success_date(decode_payload(F.col("message.data"))).alias("run_date_text"),
+    ).where(F.col("run_date_text").isNotNull())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (
@@ -233,16 +244,15 @@ def run_deadline_stream(
     spark: SparkSession, requests: DataFrame, pulls: DataFrame, paths: StreamPaths, lateness: str = "1 hour"
 ) -> None:
     """Decide each request against its deadline, into a Parquet sink."""
-    query = (
+    writer = (
         deadline_matches(requests, pulls, lateness=lateness)
         .writeStream.format("parquet")
         .option("path", paths.sink)
         .option("checkpointLocation", paths.checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
-    _run(query)
+    _run(_start(spark, writer))
 
 
 def streamed_deadline_verdicts(spark: SparkSession, paths: StreamPaths) -> DataFrame:

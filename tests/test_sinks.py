@@ -170,3 +170,44 @@ def test_quarantine_table_holds_unreadable_deliveries(spark):
     stored = spark.read.parquet(target)
     assert stored.columns == ["ack_id", "message_id", "reason"]
     assert stored.count() == bad.count() > 0
+
+
+def test_routed_tables_carry_labels_and_descriptions(spark):
+    """Every environment's table holds the snapshots it asked for, labelled and described."""
+    from customer_value.plans import runs
+    from tests.compare import data_dir
+
+    location = tempfile.mkdtemp(prefix="warehouse-")
+    described = {
+        "location": location,
+        "labels": {"pipeline": "weekly", "owner": "it's us"},
+        "table_comment": "Scores per customer",
+        "column_comments": {"recency": "days since the last order"},
+    }
+    with pytest.raises(ValueError, match="only by case"):
+        runs.env_routed_publish(spark, data_dir("odd"), "routed", **described)
+    assert os.listdir(location) == []
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        routes = runs.env_routed_publish(spark, data_dir("odd"), "routed", **described).collect()
+        for r in routes:
+            name = f"{r['snapshot_schema']}.{r['export_table']}"
+            properties = {p["key"]: p["value"] for p in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+            assert properties["label.pipeline"] == "weekly" and properties["label.owner"] == "it's us"
+            details = {d["col_name"]: (d["data_type"], d["comment"]) for d in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+            assert details["Comment"][0] == "Scores per customer"
+            assert details["recency"][1] == "days since the last order"
+        stored = spark.read.parquet(data_dir("odd") + "/rfm_snapshots.parquet")
+        asked = spark.read.parquet(data_dir("odd") + "/run_requests.parquet").where("env = 'prod' AND dataset = 'main'")
+        dates = {r["run_date"] for r in asked.collect()}
+        rows = [r for r in stored.collect() if str(r["meta_created_at"]) in dates]
+        assert rows and spark.table("routed.rfm").count() == len(rows)
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", "false")
+
+
+def test_table_names_from_data_cannot_leave_the_location(spark):
+    from customer_value.sources.typed import publish_table
+
+    with pytest.raises(ValueError, match="valid table name"):
+        publish_table(spark, spark.range(1), tempfile.mkdtemp(), "routed__../../x", "rfm")
