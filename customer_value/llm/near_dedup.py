@@ -10,7 +10,7 @@ whole shingle sets.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from customer_value.llm.groups import components, join_groups
+from customer_value.llm.groups import components, join_groups, row_pairs, tiles, whole_tiles
 from customer_value.llm.shingles import shingle_hashes
 from customer_value.llm.tables import keep, texts
 
@@ -28,8 +28,11 @@ MANTISSA_BITS = 10
 BAND_ROWS = 4
 BANDS = REGISTERS // BAND_ROWS
 
-#: Members that the others in a bucket are compared with in one round, at most.
-MOST_HUBS = 256
+#: Members of a bucket whose sketches are compared at once with each other or with as many others.
+TILE_MEMBERS = 512
+
+#: Pairs of sketches in memory at a time.
+PAIRS_AT_ONCE = 50_000
 
 #: Standard errors by which an estimate may miss the threshold.
 MARGIN = 4.0
@@ -146,48 +149,37 @@ def _linkable(source: DataFrame, sizes: DataFrame, shared: DataFrame, percent: i
     return keep(shared.select("key", "id").join(linkable, "id"))
 
 
-def _open_buckets(waiting: DataFrame, hubs: int) -> DataFrame:
-    """Buckets whose members aren't all connected, each with its first members as hubs."""
-    nth = F.row_number().over(Window.partitionBy("key").orderBy("place"))
-    first = (
-        waiting.withColumn("nth", nth)
-        .where(F.col("nth") <= hubs)
-        .groupBy("key")
-        .agg(
-            F.collect_list(F.struct("place", "n", "common", "component")).alias("hubs"),
-            F.max("place").alias("last"),
-        )
-    )
-    is_open = F.min("component") < F.max("component")
-    sizes = waiting.groupBy("key").agg(F.count("*").alias("members"), is_open.alias("is_open"))
-    return keep(sizes.where("is_open").drop("is_open").join(first, "key"))
-
-
-def _undecided(waiting: DataFrame, buckets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a < b`` of hubs and later members that aren't connected but may be linked.
+def _can_reach(percent: int, n_a, n_b, both):
+    """Whether sets of these sizes are similar enough if they have ``both`` in common."""
+    return 100 * both >= percent * (n_a + n_b - both)
 
-    No more shingles can be in both sets than the smaller number of
-    ``common`` ones.
-    """
-
-    def may_link(hub):
-        both = F.least(F.col("common"), hub["common"])
-        return (
-            (hub["place"] < F.col("place"))
-            & (hub["component"] != F.col("component"))
-            & (100 * both >= percent * (F.col("n") + hub["n"] - both))
-        )
 
+def _with_hubs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a < b`` of each bucket's first member and those that may be linked with it."""
+    hub = F.min(F.struct("place", "n", "common")).alias("hub")
+    hubs = keep(members.groupBy("key").agg(hub, F.count("*").alias("members")))
+    both = F.least("common", "hub.common")
+    may_link = (F.col("id") != F.col("hub.place.id")) & _can_reach(percent, F.col("n"), F.col("hub.n"), both)
     return (
-        join_groups(waiting, buckets, "key", "members")
-        .select("id", F.explode(F.filter("hubs", may_link)).alias("hub"))
+        join_groups(members, hubs, "key", "members")
+        .where(may_link)
         .select(F.least("id", "hub.place.id").alias("a"), F.greatest("id", "hub.place.id").alias("b"))
         .distinct()
     )
 
 
-def _by_rare_shingles(source: DataFrame, waiting: DataFrame, percent: int) -> DataFrame:
-    """Members of open buckets regrouped, so that texts in common don't bring them together.
+def _undecided(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The members, each once, of buckets that links don't connect: ``id, n, component``."""
+    placed = keep(
+        members.join(found, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("component"))
+    )
+    is_open = F.min("component") < F.max("component")
+    sizes = keep(placed.groupBy("key").agg(F.count("*").alias("members"), is_open.alias("is_open")).where("is_open"))
+    return join_groups(placed, sizes, "key", "members").select("id", "n", "component").dropDuplicates(["id"])
+
+
+def _by_rare_shingles(source: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Members regrouped, so that texts in common don't bring them together.
 
     Similar sets share one of the rarest shingles of each, if no more than
     the dissimilar share of the set, and one, are taken.  These become the
@@ -195,7 +187,7 @@ def _by_rare_shingles(source: DataFrame, waiting: DataFrame, percent: int) -> Da
     bucket of the rarest shingle that two sets share, they can have in common
     only what follows it, so ``common`` counts that.
     """
-    members = keep(waiting.drop("key").dropDuplicates(["id"]))
+    members = keep(members)
     ids = members.select(F.col("id").alias("doc_id"))
     rows = keep(source.join(ids, "doc_id", "left_semi").mapInArrow(_shingles, "doc_id long, shingle long"))
     counts = keep(rows.groupBy("shingle").agg(F.count("*").alias("found")))
@@ -212,65 +204,47 @@ def _by_rare_shingles(source: DataFrame, waiting: DataFrame, percent: int) -> Da
     )
 
 
-def _connected(
-    source: DataFrame, members: DataFrame, percent: int, links: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Components ``(id, component)`` of documents linked within buckets.
-
-    In each round the first members of every bucket are hubs: all later ones
-    are compared with them, unless links found so far connect the two.  Then
-    the hubs leave.  Rounds end when each bucket's members are connected, so
-    every pair in a bucket has been compared, ruled out or connected.  A
-    group of copies takes a round or two, whatever its size.  What the first
-    round leaves undecided is regrouped by rare shingles.
-    """
-    waiting = members.withColumn("component", F.col("id"))
-    found = members.select("id", F.col("id").alias("component")).where("false")
-    compared = None
-    hubs = 1
-    while True:
-        buckets = _open_buckets(waiting, hubs)
-        if buckets.isEmpty():
-            return found
-        pairs = _undecided(waiting, buckets, percent)
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = keep(pairs)
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        linked = keep(links(pairs))
-        if not linked.isEmpty():
-            known = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
-            found = keep(components(known.unionByName(linked)))
-        left = join_groups(waiting.drop("component"), buckets.drop("hubs"), "key", "members")
-        waiting = keep(
-            left.where(F.col("place") > F.col("last"))
-            .drop("last", "members")
-            .join(found, "id", "left")
-            .withColumn("component", F.coalesce("component", "id"))
-        )
-        if hubs == 1:
-            still_open = _open_buckets(waiting, 1).select("key")
-            waiting = _by_rare_shingles(source, waiting.join(still_open, "key", "left_semi"), percent)
-        hubs = min(16 * hubs, MOST_HUBS)
+def _similar(one: np.ndarray, two: np.ndarray, n: np.ndarray, percent: int) -> np.ndarray:
+    """Where two sketches don't rule out the wanted similarity; ``n`` is the smaller set's size."""
+    wanted = percent / 100
+    # small sets fill fewer registers, so fewer of them count
+    error = np.sqrt(wanted * (1 - wanted) / np.minimum(n, REGISTERS))
+    return estimated_similarity((one == two).sum(axis=1)) >= wanted - MARGIN * error
+
 
+def _sketch_matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, REGISTERS)
 
-def _may_be_similar(percent: int):
-    """Keeps the pairs whose sketches don't rule out the wanted similarity."""
+
+def _similar_pairs(percent: int):
+    """Keeps the pairs whose sketches are similar."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            left, right = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, REGISTERS)
-                for c in ("registers_a", "registers_b")
-            )
-            # small sets fill fewer registers, so fewer of them count
-            independent = np.minimum(batch.column("n").to_numpy(), REGISTERS)
-            wanted = percent / 100
-            error = np.sqrt(wanted * (1 - wanted) / independent)
-            similar = estimated_similarity((left == right).sum(axis=1)) >= wanted - MARGIN * error
-            yield batch.select(["a", "b"]).filter(pa.array(similar))
+            if batch.num_rows:
+                one, two = (_sketch_matrix(batch.column(c)) for c in ("registers_a", "registers_b"))
+                similar = _similar(one, two, batch.column("n").to_numpy(), percent)
+                yield batch.select(["a", "b"]).filter(pa.array(similar))
+
+    return run
+
+
+def _similar_in_tiles(percent: int):
+    """Pairs with similar sketches in tiles, but for those already connected."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, first, last in whole_tiles(batches):
+            ids, n, common, component = (table.column(c).to_numpy() for c in ("id", "n", "common", "component"))
+            sketches = _sketch_matrix(table.column("registers"))
+            for a, b in row_pairs(first, last, PAIRS_AT_ONCE):
+                both = np.minimum(common[a], common[b])
+                open_pairs = (component[a] != component[b]) & _can_reach(percent, n[a], n[b], both)
+                a, b = a[open_pairs], b[open_pairs]
+                similar = _similar(sketches[a], sketches[b], np.minimum(n[a], n[b]), percent)
+                pair = ids[a[similar]], ids[b[similar]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.minimum(*pair)), pa.array(np.maximum(*pair))], names=["a", "b"]
+                )
 
     return run
 
@@ -308,6 +282,36 @@ def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
+def _links(source: DataFrame, likely: DataFrame, percent: int) -> DataFrame:
+    """The likely pairs that are similar by their whole texts."""
+    likely = keep(likely)
+    compared = keep(source.join(_documents_of(likely), "doc_id", "left_semi"))
+    return _with_both(likely, compared, "text").mapInArrow(_confirmed(percent), "a long, b long")
+
+
+def _connected(source: DataFrame, standing: DataFrame, percent: int) -> DataFrame:
+    """Components ``(id, component)`` of documents that are linked, directly or not.
+
+    First, all members of a bucket are compared with one of them, which
+    connects most copies of a text, however many there are.  Members of
+    buckets that this leaves unconnected are regrouped by rare shingles and
+    compared with each other, tile by tile, unless they are connected already.
+    """
+    sizes = standing.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
+    members = _linkable(source, sizes, _buckets(standing), percent)
+    sketched = _with_both(_with_hubs(members, percent), standing, "registers")
+    with_size = sketched.join(sizes.withColumnRenamed("id", "a"), "a")
+    first = keep(_links(source, with_size.mapInArrow(_similar_pairs(percent), "a long, b long"), percent))
+    found = keep(components(first))
+    regrouped = _by_rare_shingles(source, _undecided(members, found), percent)
+    groups = keep(regrouped.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"))
+    registers = standing.select(F.col("doc_id").alias("id"), "registers")
+    in_tiles = tiles(regrouped.join(registers, "id"), groups, "members", F.col("id"), TILE_MEMBERS)
+    second = _links(source, in_tiles.mapInArrow(_similar_in_tiles(percent), "a long, b long").distinct(), percent)
+    known = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    return components(known.unionByName(second))
+
+
 def near_duplicates(
     docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -323,25 +327,17 @@ def near_duplicates(
     sketches = keep(source.mapInArrow(_sketches, SKETCH))
     filled = sketches.where("n_shingles > 0")
     classes = keep(
-        filled.groupBy("set_digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
-    )
-    standing = keep(
-        filled.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-        .select("doc_id", "n_shingles", "registers")
+        filled.groupBy("set_digest").agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("copies"),
+            F.first("n_shingles").alias("n_shingles"),
+            F.first("registers").alias("registers"),
+        )
     )
-    sizes = standing.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
-
-    def links(pairs: DataFrame) -> DataFrame:
-        sketched = _with_both(pairs, standing, "registers").join(sizes.withColumnRenamed("id", "a"), "a")
-        likely = keep(sketched.mapInArrow(_may_be_similar(percent), "a long, b long"))
-        compared = keep(source.join(_documents_of(likely), "doc_id", "left_semi"))
-        return _with_both(likely, compared, "text").mapInArrow(_confirmed(percent), "a long, b long")
-
-    members = _linkable(source, sizes, _buckets(standing), percent)
-    found = _connected(source, members, percent, links)
+    found = _connected(source, classes.select("doc_id", "n_shingles", "registers"), percent)
     named = keep(
-        classes.join(found, "id", "left").select(
-            "set_digest", "copies", F.coalesce("component", "id").alias("component_id")
+        classes.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+            "set_digest", "copies", F.coalesce("component", "doc_id").alias("component_id")
         )
     )
     members = join_groups(filled.select("doc_id", "n_shingles", "set_digest"), named, "set_digest", "copies")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from customer_value.llm.groups import join_groups
+from customer_value.llm.groups import row_pairs, tiles, whole_tiles
 from customer_value.llm.tables import keep
 
 #: Letters are A to Z in either case and the code points from U+00C0 to U+00FF.
@@ -78,8 +78,6 @@ def _tiles(words: DataFrame) -> DataFrame:
 
     ``length`` is the longer length that a tile is for: it holds words of that
     length and one less.  ``third`` is the part in which its words may differ.
-    Groups that are too large for one tile are split into blocks, and every
-    two blocks make a tile.
     """
     size = F.length("word")
     keys = []
@@ -96,27 +94,7 @@ def _tiles(words: DataFrame) -> DataFrame:
             )
     rows = keep(words.select("word", "n", F.inline(F.array(*keys))))
     groups = keep(rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"))
-    blocks = F.ceil(F.col("members") / TILE_WORDS).cast("int")
-    return (
-        join_groups(rows, groups, "key", "members")
-        .withColumn("block", F.pmod(F.xxhash64("word"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(
-            "word", "n", "length", "third", "key", "block",
-            F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
-        )
-        .repartition("key", "one", "two")
-        .sortWithinPartitions("length", "third", "key", "one", "two", "block")
-    )
-
-
-def _starts(*columns: np.ndarray) -> np.ndarray:
-    """Where any of the columns differs from the row before."""
-    changed = np.zeros(len(columns[0]), bool)
-    changed[:1] = True
-    for column in columns:
-        changed[1:] |= column[1:] != column[:-1]
-    return np.flatnonzero(changed)
+    return tiles(rows, groups, "members", F.col("word"), TILE_WORDS, ("length", "third"))
 
 
 def _matrices(words: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,16 +115,8 @@ def single_edits(
     """
     prefixes, suffixes = _matrices(words, length)
     sizes = np.fromiter(map(len, words), np.int64, len(words))
-    partners = np.maximum(last - first, 0)
-    ends = np.cumsum(partners)
     found = []
-    row = 0
-    while row < len(words):
-        done = ends[row] - partners[row]
-        stop = max(row + 1, int(np.searchsorted(ends, done + CELLS_AT_ONCE // length, "right")))
-        some = partners[row:stop]
-        a = np.repeat(np.arange(row, stop), some)
-        b = np.arange(len(a)) - np.repeat(ends[row:stop] - some - done, some) + np.repeat(first[row:stop], some)
+    for a, b in row_pairs(first, last, CELLS_AT_ONCE // length):
         of_length = (sizes[a] == length) | (sizes[b] == length)
         a, b = a[of_length], b[of_length]
         # a last column that always differs ends the prefix and suffix of any two words
@@ -155,56 +125,30 @@ def single_edits(
         near = (prefix + suffix >= length - 1) & (prefix < length)
         near &= (length * third // THIRDS <= prefix) & (prefix < length * (third + 1) // THIRDS)
         found.append((a[near], b[near]))
-        row = stop
-    return tuple(np.concatenate(side) if found else np.empty(0, np.int64) for side in zip(*found))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Near words in sorted tiles, both ways: ``word, other, other_n``."""
-
-    def compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        columns = {c: table.column(c).to_numpy() for c in ("n", "length", "third", "one", "two", "block")}
-        keys = table.column("key").to_numpy()
+    for table, first, last in whole_tiles(batches):
         words = [w.encode("latin-1") for w in table.column("word").to_pylist()]
-        tiles = _starts(keys, columns["one"], columns["two"])
-        ends = np.append(tiles[1:], len(words))
-        end = np.repeat(ends, ends - tiles)
-        # in a tile of two blocks, only the first one's words have partners: the second one's
-        parts = _starts(keys, columns["one"], columns["two"], columns["block"])
-        next_part = np.append(parts[1:], len(words))
-        second = np.repeat(next_part, next_part - parts)
-        first = np.where(columns["one"] == columns["two"], np.arange(len(words)) + 1, second)
-        bounds = _starts(columns["length"], columns["third"])
-        for start, stop in zip(bounds.tolist(), [*bounds[1:].tolist(), len(words)]):
+        length, third, n = (table.column(c).to_numpy() for c in ("length", "third", "n"))
+        starts = np.flatnonzero(np.diff(length * THIRDS + third, prepend=-1))
+        for start, stop in zip(starts.tolist(), [*starts[1:].tolist(), len(words)]):
+            part = slice(start, stop)
             a, b = single_edits(
-                words[start:stop],
-                int(columns["length"][start]),
-                int(columns["third"][start]),
-                first[start:stop] - start,
-                end[start:stop] - start,
+                words[part], int(length[start]), int(third[start]), first[part] - start, last[part] - start
             )
             one, two = np.concatenate([a, b]) + start, np.concatenate([b, a]) + start
             yield pa.RecordBatch.from_arrays(
                 [
                     table.column("word").take(pa.array(one)).combine_chunks(),
                     table.column("word").take(pa.array(two)).combine_chunks(),
-                    pa.array(columns["n"][two]),
+                    pa.array(n[two]),
                 ],
                 names=["word", "other", "other_n"],
             )
 
-    waiting: pa.Table | None = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        waiting = table if waiting is None else pa.concat_tables([waiting, table]).combine_chunks()
-        names = [waiting.column(c).to_numpy() for c in ("key", "one", "two")]
-        last = int(_starts(*names)[-1]) if len(waiting) else 0
-        if last:  # the last tile may go on in the next batch
-            yield from compared(waiting.slice(0, last))
-            waiting = waiting.slice(last)
-    if waiting is not None and len(waiting):
-        yield from compared(waiting)
-
 
 def _roots(forms: DataFrame) -> DataFrame:
     """``(word, root)``: the last form that is reached from each word by following forms.
