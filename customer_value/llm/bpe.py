@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from customer_value.llm.tables import texts
-from customer_value.llm.tokenizing import REMEMBERED_BYTES, Remembered, chunks, groups_of_texts, load
+from customer_value.llm.tokenizing import ChunkEncoder, groups_of_texts, load
 
 #: Stands for a word's end in the automaton; no byte has this letter.
 END = "\0"
@@ -138,18 +138,15 @@ class Vocabulary:
         return ids[::-1]
 
 
-class Encoder:
-    """Encodes texts; chunks between white space are encoded once and remembered.
-
-    The file's own rules normalise a chunk and split it into words.
-    """
+class Encoder(ChunkEncoder):
+    """Encodes texts; the file's own rules normalise a chunk and split it into words."""
 
     def __init__(self, definition: str):
+        super().__init__()
         self.vocabulary = Vocabulary(definition)
         self.rules = load(definition)
         names = sorted(self.vocabulary.special, key=len, reverse=True)
         self.special = re.compile(f"({'|'.join(map(re.escape, names))})") if names else None
-        self.known = Remembered(REMEMBERED_BYTES)
 
     def _words(self, text: str) -> list[str]:
         """The words of a text without special tokens, in the vocabulary's letters."""
@@ -181,13 +178,6 @@ class Encoder:
         for chunk, ids in chain(found, ((chunk, self._encode(text)) for chunk, text in decoded.items())):
             self.known.add(chunk, np.array(ids, "<u4").tobytes())
 
-    def ids(self, texts: list[str]) -> Iterator[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers."""
-        split = [chunks(text) for text in texts]
-        self._learn(self.known.recall({chunk for parts in split for chunk in parts}))
-        ids_of = self.known.recent.__getitem__
-        return (b"".join(map(ids_of, parts)) for parts in split)
-
 
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> Encoder:

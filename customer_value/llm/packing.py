@@ -1,8 +1,8 @@
 """Packing token sequences of documents into training sequences of fixed length.
 
 Every partition packs its own pieces by best fit and lets nearly full
-sequences go.  What is left in underfull ones is merged into fewer tasks and
-packed again, round by round, until a round saves no sequence.
+sequences go.  What is left in underfull ones is merged into as few tasks as
+can hold it and packed again, round by round, until a round saves no sequence.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ SCHEMA = (
 #: Pieces that one task packs at a time; about 100 bytes each.
 PIECES_AT_ONCE = 400_000
 
+#: No round has as many tasks, so each can take every so many-th sequence number.
+MOST_TASKS = 1 << 20
+
 #: A sequence is nearly full when less than this share of it is free.
 FREE_SHARE = 1 / 128
 
@@ -59,16 +62,11 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets
 
 
-def _packed(pieces: pd.DataFrame, capacity: int, first_id: int) -> pd.DataFrame:
-    """Pieces with their sequences, numbered from ``first_id``, and how full those are."""
+def _packed(pieces: pd.DataFrame, capacity: int, first_id: int, step: int = 1) -> pd.DataFrame:
+    """Pieces with their sequences, numbered from ``first_id`` in steps, and how full those are."""
     bins, offsets = best_fit(pieces["length"].to_numpy(), capacity)
     filled = np.bincount(bins, weights=pieces["length"].to_numpy()).astype(np.int64)
-    return pieces.assign(sequence_id=first_id + bins, offset=offsets, filled=filled[bins])
-
-
-def _first_id(level: int) -> int:
-    """Sequence numbers of a task: 4 bits of level, 24 of partition, 35 of count."""
-    return (level % 16) << 59 | TaskContext.get().partitionId() << 35
+    return pieces.assign(sequence_id=first_id + step * bins, offset=offsets, filled=filled[bins])
 
 
 def _cut_and_pack(definition: str, capacity: int, end_id: int):
@@ -76,7 +74,7 @@ def _cut_and_pack(definition: str, capacity: int, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, next_id = word_encoder(definition), _first_id(0)
+        encoder, next_id = word_encoder(definition), TaskContext.get().partitionId() << 35
         pieces: list[tuple] = []
 
         def flush() -> pa.RecordBatch:
@@ -104,17 +102,20 @@ def _cut_and_pack(definition: str, capacity: int, end_id: int):
     return run
 
 
-def _pack_again(capacity: int, level: int):
-    """Pieces of underfull sequences packed anew, if that takes fewer sequences."""
+def _pack_again(capacity: int, first_id: int):
+    """Pieces of underfull sequences packed anew, if that takes fewer sequences.
+
+    New sequences are numbered from ``first_id`` on, above all earlier ones.
+    """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        next_id, waiting, size = _first_id(level), [], 0
+        next_id, waiting, size = first_id + TaskContext.get().partitionId(), [], 0
 
         def flush() -> pd.DataFrame:
             nonlocal next_id, size
             before = pd.concat(waiting, ignore_index=True)
-            after = _packed(before, capacity, next_id)
-            next_id = int(after["sequence_id"].max()) + 1
+            after = _packed(before, capacity, next_id, MOST_TASKS)
+            next_id = int(after["sequence_id"].max()) + MOST_TASKS
             waiting.clear()
             size = 0
             fewer = after["sequence_id"].nunique() < before["sequence_id"].nunique()
@@ -160,6 +161,7 @@ def pack(
     done = placed.where(F.col("filled") >= nearly_full)
     left = placed.where(F.col("filled") < nearly_full)
     bins, pieces = left.agg(F.count_distinct("sequence_id"), F.count("*")).first()
+    last_id = placed.agg(F.max("sequence_id")).first()[0]
     level = 0
     while bins > 1:
         level += 1
@@ -167,8 +169,9 @@ def pack(
         # an odd multiplier per level lets other sequences meet in each round
         key = F.xxhash64("sequence_id", F.lit(level))
         merged = left.repartition(tasks, key) if tasks > 1 else left.coalesce(1)
-        again = keep(merged.mapInPandas(_pack_again(capacity, level), SCHEMA))
-        now = again.agg(F.count_distinct("sequence_id")).first()[0]
+        again = keep(merged.mapInPandas(_pack_again(capacity, last_id + 1), SCHEMA))
+        now, last = again.agg(F.count_distinct("sequence_id"), F.max("sequence_id")).first()
+        last_id = max(last_id, last)
         left = again.where(F.col("filled") < nearly_full)
         done = done.unionByName(again.where(F.col("filled") >= nearly_full))
         if now >= bins or tasks == 1:

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Memory for the chunks of text whose ids a worker remembers.
-REMEMBERED_BYTES = 160_000_000
+REMEMBERED_BYTES = 120_000_000
 
 #: What Python needs for one remembered chunk beside its letters and ids.
 ENTRY_BYTES = 170
@@ -54,8 +56,8 @@ def groups_of_texts(batch: pa.RecordBatch) -> Iterator[tuple[list, list[str]]]:
         yield ids, texts
 
 
-#: Between a letter and a punctuation mark, but for apostrophes, which may belong to the word.
-_WORD_END = re.compile(rb"(?<=[A-Za-z])(?=[!-&(-/:;=-@\[-`{-~])")
+#: A letter and the punctuation mark after it, but for apostrophes, which may belong to the word.
+_WORD_END = r"([A-Za-z])([!-&(-/:;=-@\[-`{-~])"
 
 
 #: Words that stay one word whatever a tokenizer does to letters' case and accents.
@@ -80,12 +82,12 @@ class Remembered:
         self.recent[key] = value
         self.size += len(key) + len(value) + ENTRY_BYTES
 
-    def recall(self, keys: set[bytes]) -> list[bytes]:
-        """Put known keys among the recent ones; returns the unknown ones."""
+    def recall(self, keys: list[bytes]) -> list[bytes]:
+        """Put the known ones of some distinct keys among the recent ones; returns the others."""
         if self.size > self.limit // 2:
             self.older, self.recent, self.size = self.recent, {}, 0
         unknown = []
-        for key in keys - self.recent.keys():
+        for key in filterfalse(self.recent.__contains__, keys):
             value = self.older.pop(key, None)
             if value is None:
                 unknown.append(key)
@@ -94,24 +96,56 @@ class Remembered:
         return unknown
 
 
-def chunks(text: str) -> list[bytes]:
-    """A text cut at white space and where punctuation follows a word."""
-    raw = text.encode("utf-8", "replace")
-    if b"<|" not in raw:  # a special token's name must stay in one piece
-        raw = _WORD_END.sub(b" ", raw)
-    return raw.split()
+def chunks(texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Texts cut at white space and where punctuation follows a word.
+
+    Returns the distinct chunks, the places of all chunks among those in page
+    order, and how many chunks there are up to each text's end.
+    """
+    whole = pa.array(texts, pa.string())
+    cut = pc.replace_substring_regex(whole, _WORD_END, r"\1 \2")
+    # a special token's name must stay in one piece
+    split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(whole, "<|"), whole, cut))
+    found = split.flatten().dictionary_encode()
+    distinct = found.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+    return distinct, found.indices.to_numpy(), np.cumsum(pc.list_value_length(split).to_numpy())
 
 
-class WordEncoder:
-    """Ids of texts for a tokenizer that drops white space and splits off punctuation.
+class ChunkEncoder:
+    """Ids of texts, put together from those of their chunks, which are encoded once each.
 
-    No token of such a tokenizer spans a word's end, so a text's ids are those
-    of its words in order, and each word needs to be encoded only once.
+    For tokenizers that drop white space and split off punctuation: none of
+    their tokens spans a chunk's end.
     """
 
+    def __init__(self) -> None:
+        self.known = Remembered(REMEMBERED_BYTES)
+
+    def _learn(self, unknown: list[bytes]) -> None:
+        """Add the ids of new chunks to the known ones."""
+        raise NotImplementedError
+
+    def ids(self, texts: list[str]) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit numbers."""
+        distinct, places, ends = chunks(texts)
+        self._learn(self.known.recall(distinct))
+        found = list(map(self.known.recent.__getitem__, distinct))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(sizes) - sizes
+        ids_until = np.concatenate([[0], np.cumsum(sizes[places])])
+        # where each id of the texts lies among those of the distinct chunks
+        shift = np.repeat(starts[places] - ids_until[:-1], sizes[places])
+        ids = np.frombuffer(b"".join(found), "<u4")[shift + np.arange(len(shift))]
+        bounds = ids_until[np.concatenate([[0], ends])]
+        return (ids[start:end].tobytes() for start, end in zip(bounds, bounds[1:]))
+
+
+class WordEncoder(ChunkEncoder):
+    """Encodes chunks with the tokenizers library, new words together."""
+
     def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
         self.tokenizer = tokenizer
-        self.known = Remembered(REMEMBERED_BYTES)
         ends = [i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]
         self.ends_word = np.zeros(1 + max(tokenizer.get_vocab().values(), default=0), bool)
         self.ends_word[ends] = True
@@ -139,13 +173,6 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         return [np.array(e.ids, "<u4") for e in found]
 
-    def ids(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers."""
-        split = [chunks(text) for text in texts]
-        self._learn(self.known.recall({word for words in split for word in words}))
-        ids_of = self.known.recent.__getitem__
-        return (b"".join(map(ids_of, words)) for words in split)
-
 
 @lru_cache(maxsize=2)
 def word_encoder(definition: str) -> WordEncoder:

@@ -55,8 +55,8 @@ def test_other_kinds_of_tokenizers_are_refused():
 def test_rarely_used_entries_are_forgotten():
     known = tokenizing.Remembered(limit=100 * (tokenizing.ENTRY_BYTES + 8))
     for i in range(1000):
-        for key in known.recall({b"used", b"%03d" % i}):
+        for key in known.recall([b"used", b"%03d" % i]):
             known.add(key, key)
         assert known.recent[b"used"] == b"used"
     assert len(known.recent) + len(known.older) <= 102
-    assert known.recall({b"000"}) == [b"000"]
+    assert known.recall([b"000"]) == [b"000"]
