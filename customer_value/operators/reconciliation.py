@@ -5,30 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from customer_value.operators.scoring import materialize
+
 
 def rows_loaded_by(orders: DataFrame, instants: DataFrame) -> DataFrame:
     """``started_at, source_rows``: order rows loaded at or before each distinct instant.
 
-    A running count over all rows would need one task.  Rows are counted
-    within each hour, and only the hours' totals are added up in order.
+    A running count over all rows would need one task, and a bulk load may
+    put most rows into one hour or minute.  So the distinct load times are
+    dealt into ranges of about equal size; rows are counted within each range,
+    and only the ranges' totals are added up in order.
     """
-    hour = F.date_trunc("hour", "at").alias("hour")
-    loads = orders.groupBy(F.col("loaded_at").alias("at")).agg(F.count("*").alias("n"))
-    starts = instants.select(F.col("started_at").alias("at")).distinct()
-    per_hour = loads.groupBy(hour).agg(F.sum("n").alias("total"))
+    loads = orders.where("loaded_at IS NOT NULL").groupBy(F.col("loaded_at").alias("at")).agg(F.count("*").alias("n"))
+    starts = instants.select(F.col("started_at").alias("at")).dropna().distinct()
     marks = loads.withColumn("is_start", F.lit(False)).unionByName(
         starts.select("at", F.lit(0).cast("long").alias("n"), F.lit(True).alias("is_start"))
     )
-    within = F.sum("n").over(Window.partitionBy("hour").orderBy("at"))
-    counted = marks.select("*", hour).withColumn("within", within).where("is_start")
-    hours = per_hour.unionByName(starts.select(hour, F.lit(0).cast("long").alias("total")))
-    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    dealt = materialize(marks.repartitionByRange("at").withColumn("part", F.spark_partition_id()))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = (
-        hours.groupBy("hour")
-        .agg(F.sum("total").alias("total"))
-        .select("hour", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+        dealt.groupBy("part")
+        .agg(F.sum("n").alias("total"))
+        .select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
     )
-    return counted.join(before, "hour").select(
+    within = F.sum("n").over(Window.partitionBy("part").orderBy("at"))
+    counted = dealt.withColumn("within", within).where("is_start")
+    return counted.join(F.broadcast(before), "part").select(
         F.col("at").alias("started_at"), (F.col("before") + F.col("within")).alias("source_rows")
     )
 

@@ -26,7 +26,9 @@ def existing_schema(spark: SparkSession, target: str) -> T.StructType | None:
     """Schema of the table stored at ``target``, without its loads' names, or None if there is none."""
     try:
         stored = spark.read.parquet(target).schema
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     return T.StructType([f for f in stored.fields if f.name != LOAD])
 
