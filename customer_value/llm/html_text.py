@@ -97,48 +97,50 @@ def content_place(tree: list, varying: dict[int, int]) -> int:
     return place
 
 
-def _nodes(node: Container, within: bool = False) -> list[Container]:
+def _nodes(node: Container) -> list[Container]:
     """The containers of a page in the order in which ``outline`` lists them."""
     found = [node]
-    if not node.surrounds(within):
-        within = within or node.tag in ("main", "article")
+    if not node.surrounds:
         for inner in node.items:
             if isinstance(inner, Container):
-                found += _nodes(inner, within)
+                found += _nodes(inner)
     return found
 
 
-def _blocks(node: Container, within: bool, template: frozenset[int]) -> list[str]:
+def _blocks(node: Container, template: frozenset[int]) -> list[str]:
     """Text blocks in page order, without what surrounds the text or is template.
 
     Inside an article nothing is template: two articles may share a paragraph.
     """
-    if node.surrounds(within):
+    if node.surrounds:
         return []
-    within = within or node.tag in ("main", "article")
+    is_text = node.within or node.tag in ("main", "article")
     found = []
     for item in node.items:
         if isinstance(item, Container):
-            found += _blocks(item, within, template)
-        elif within or not template or zlib.crc32(item.encode("utf-8", "replace")) not in template:
+            found += _blocks(item, template)
+        elif is_text or not template or zlib.crc32(item.encode("utf-8", "replace")) not in template:
             found.append(item)
     return found
 
 
 def main_text(html: str, reference: str | None, varying: dict[int, int], template: frozenset[int]) -> str:
-    """A page's text, read with its host's wrapper."""
+    """A page's text, read with its host's wrapper.
+
+    All articles of a page that aren't in another one are its text.
+    """
     page = read_page(html)
-    nodes = _nodes(page)
-    articles = [n for n in nodes if n.tag == "article"] or [n for n in nodes if n.tag == "main"]
-    if articles:
-        root = max(articles, key=lambda n: sum(map(len, _blocks(n, True, frozenset()))))
-        return "\n\n".join(_blocks(root, True, template))
-    root = page
-    if reference:
-        tree, _ = _reference(reference)
-        place = content_place(tree, varying)
-        root = next((nodes[own] for at, own in align(tree, outline(page)) if at == place), page)
-    return "\n\n".join(_blocks(root, False, template))
+    nodes = [n for n in _nodes(page) if not n.surrounds]
+    found = [n for n in nodes if n.tag == "article" and not n.within]
+    found = found or [n for n in nodes if n.tag == "main"] or [n for n in nodes if n.tag == "article"]
+    if not found:
+        found = [page]
+        if reference:
+            tree, _ = _reference(reference)
+            place = content_place(tree, varying)
+            every = _nodes(page)
+            found = [every[own] for at, own in align(tree, outline(page)) if at == place] or found
+    return "\n\n".join(block for node in found for block in _blocks(node, template))
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,9 +176,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
         F.coalesce(F.lower(F.regexp_extract("url", "^[A-Za-z]+://([^/?#]*)", 1)), F.lit("")).alias("host"),
     )
     outlines = keep(source.select("page_id", "host", "html").mapInArrow(_outlines, OUTLINES))
+    is_empty = F.col("outline") == json.dumps(outline(read_page("")))
     hosts = keep(
         outlines.groupBy("host").agg(
-            F.min_by("outline", "page_id").alias("reference"), F.count("*").alias("n_pages")
+            F.min_by("outline", F.struct(is_empty, "page_id")).alias("reference"), F.count("*").alias("n_pages")
         )
     )
     compared = join_groups(outlines, hosts, "host", "n_pages").where(F.col("n_pages") >= LEAST_PAGES)

@@ -1,5 +1,8 @@
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from customer_value.llm import html_text, quality
 
 
@@ -64,3 +67,30 @@ def test_template_is_learned_from_pages_without_markup(spark):
     for r in rows.collect():
         i = r.page_id
         assert r.text == " ".join(f"Text {i} says {'a lot ' * i}".split()) + f"\n\nand {i} more"
+
+
+@pytest.mark.parametrize(
+    "body, text",
+    [
+        ("<div class='content no-sidebar'><nav>Menu</nav><article><p>One</article></div>", "One"),
+        ("<form><div class=menu>Menu</div><article><p>One</p><p>Two</article></form>", "One\n\nTwo"),
+        ("<article><p>One<section id=related-work><p>Two</section><div class=related>More</div></article>", "One\n\nTwo"),
+        ("<article><p>One</article><div class=ad>Buy</div><article><p>A longer two</article>", "One\n\nA longer two"),
+        ("<div>" * 61 + "<div class=menu>Menu</div><p>One" + "</div>" * 61, "One"),
+        ("<div>" * 200 + "<div class=menu>Menu</div><p>One" + "</div>" * 200 + "<p>Two", "One\n\nTwo"),
+        ("<form id=search><p>One is the text</p><ul class=menu><li>Menu</ul></form><p>End", "One is the text\n\nEnd"),
+        ("<article><p>One<section class=comments><p>A long comment of a reader</section></article>", "One"),
+        ("<main><p>One<article class=comment><p>First!</article></main>", "One"),
+    ],
+)
+def test_text_within_unusual_markup(body, text):
+    assert html_text.main_text(f"<html><body>{body}</body></html>", None, {}, frozenset()) == text
+
+
+def test_an_empty_first_page_does_not_hide_a_template(spark):
+    pages = [page(0, "")] + [page(i, f"<div>Site name</div><div><p>Text {i} of {i * 7}</p></div>") for i in range(1, 12)]
+    docs = spark.createDataFrame(pages + pages[3:4], "page_id long, url string, html string").withColumn("host", F.lit(1))
+    rows = html_text.extract_text(docs).collect()
+    assert sorted((r.page_id, r.text) for r in rows) == sorted(
+        [(0, ""), (3, "Text 3 of 21"), *((i, f"Text {i} of {i * 7}") for i in range(1, 12))]
+    )
