@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from customer_value.config import RUN_DATE
 from customer_value.functions.dates import parse_run_date
 from customer_value.operators import history as ops
+from customer_value.operators import sketches
 from customer_value.operators.metrics import collect_dates
 from customer_value.plans.scoring import read_orders, score_calendar, score_orders
+from customer_value.session import fresh_folder
 from customer_value.sources.tables import read_table
 
 HISTORY_TABLE = "rfm_snapshots"
@@ -88,3 +90,19 @@ def score_segment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_backtest(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
     """Per stored run date and score combination, who ordered again and for how much."""
     return ops.returns_after_snapshots(read_history(spark, tables_dir), read_orders(spark, tables_dir), days)
+
+
+def span_percentiles(
+    spark: SparkSession, tables_dir: str, percents: tuple[int, ...] = (10, 33, 50, 67, 90), target: str | None = None
+) -> DataFrame:
+    """Percentiles of recency and monetary value for each month and for the whole history.
+
+    The dates' sketches are stored in ``target``, from which later calls can
+    merge other spans.
+    """
+    history, folder = read_history(spark, tables_dir), target or fresh_folder(spark, "sketches")
+    sketches.store_sketches(history, folder)
+    stored = sketches.read_sketches(spark, folder)
+    months = stored.select(F.trunc(RUN_DATE, "month").alias("first_day"), F.last_day(RUN_DATE).alias("last_day"))
+    whole = stored.agg(F.min(RUN_DATE).alias("first_day"), F.max(RUN_DATE).alias("last_day"))
+    return sketches.span_percentiles(stored, months.union(whole), list(percents))
