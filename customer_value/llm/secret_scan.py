@@ -44,15 +44,19 @@ CLASSES = (
     CharacterClass("[A-Za-z0-9+/_=-]", 3.8),
 )
 
-#: Strings that look random but are no secrets: placeholders, alphabets and
-#: counting sequences, UUIDs, and words joined by hyphens, underscores or slashes.
+#: Strings that look random but are no secrets: words, also joined ones, in which
+#: single small letters hardly ever stand between capitals; placeholders, alphabets
+#: and counting sequences; UUIDs.
 ALLOWED = (
+    r"^(?!.*[A-Z][a-z](?=[A-Z]).*[A-Z][a-z](?=[A-Z]))[A-Za-z_/=+-]*$",
     r"(?i)example|placeholder|changeme|xxxx",
     r"(?i)abcdefgh|0123456789|1234567890",
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-    r"^[A-Za-z]*([-_/=+]+[A-Za-z]*)*$",
 )
 
+#: The name of a key's kind in front of the key, whose letters would blur the key's own class.
+PREFIX = r"^[A-Za-z]{2,10}[_-]+(?=[A-Za-z0-9]{20,}$)"
+
 WINDOW = 20
 
 
@@ -113,17 +117,19 @@ def peak_entropy(text: Column, window: int = WINDOW) -> Column:
 
 def looks_random(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
     """Whether a string passes its class's entropy threshold and no allow-list entry."""
-    threshold = F.lit(math.inf)
-    for c in reversed(CLASSES):
-        whole = "|".join(f"(?:{part})+" for part in c.members.split("|"))
-        threshold = F.when(text.rlike(f"^(?:{whole})$"), F.lit(c.threshold)).otherwise(threshold)
+
+    def is_above(key: Column) -> Column:
+        threshold = F.lit(math.inf)
+        for c in reversed(CLASSES):
+            whole = "|".join(f"(?:{part})+" for part in c.members.split("|"))
+            threshold = F.when(key.rlike(f"^(?:{whole})$"), F.lit(c.threshold)).otherwise(threshold)
+        return peak_entropy(key) >= threshold
+
     explained = F.lit(False)
     for pattern in allowed:
         explained = explained | text.rlike(pattern)
     # most long strings are words, which no count of characters need settle
-    return F.when(~text.rlike("[0-9]") | explained, F.lit(False)).otherwise(
-        peak_entropy(text) >= threshold
-    )
+    return F.when(explained, F.lit(False)).otherwise(let(F.regexp_replace(text, PREFIX, ""), is_above))
 
 
 def find_secrets(

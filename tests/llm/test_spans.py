@@ -1,5 +1,6 @@
 """Credentials and personal data in these tests are made up."""
 
+import random
 import re
 from collections import Counter
 
@@ -149,3 +150,40 @@ def test_leaks_without_rows(spark, odd_docs, no_docs):
     assert decontamination.contaminated(odd_docs, items).count() == 0
     assert decontamination.contaminated(no_docs, items).count() == 0
     assert decontamination.contaminated(odd_docs, items.where("false")).count() == 0
+
+
+def test_keys_of_letters_and_prefixed_keys(spark):
+    """Random keys, made up for the test, and long names that are none."""
+    rng = random.Random(12)
+    letters = "".join(chr(c) for c in (*range(65, 91), *range(97, 123)))
+    keys = ["".join(rng.choices(letters, k=34)) for _ in range(60)]
+    keys += ["ghp_" + "".join(rng.choices("abcdef0123456789", k=36)).upper() for _ in range(20)]
+    keys += ["ghp_" + "".join(rng.choices("abcdefabcdefg0123456789", k=36)) for _ in range(20)]
+    names = [
+        "getUserNameFromRequestContext", "convertToBaseCurrency", "Donaudampfschifffahrtsgesellschaft",
+        "some_module/path-to/another_file", "INTERNATIONALIZATION", "AbstractSingletonProxyFactoryBean",
+    ]
+    docs = spark.createDataFrame([(i, f"see {t} here") for i, t in enumerate(keys + names)], "doc_id long, text string")
+    found = {r.doc_id for r in secret_scan.find_secrets(docs).collect() if r.base or r.extra}
+    assert len(found & set(range(len(keys)))) >= 0.9 * len(keys)
+    assert not found & set(range(len(keys), len(keys + names)))
+
+
+def test_base_secrets_equal_plain_patterns(spark):
+    rng = random.Random(7)
+    parts = ["password", "Api_Key", "TOKEN", "=", ":", " ", '"', "'", "AKIA", "ABCD1234", "deadbeef01", "x/y+z", "é", "\n", ";"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(2000)]
+    patterns = {
+        "assign": (r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 6),
+        "access": (r"AKIA[A-Z0-9]+", 0, 20),
+        "hex": (r"[0-9a-f]+", 0, 24),
+    }
+    rows = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in rows:
+        want = {
+            (kind, m.start(), m.end())
+            for kind, (pattern, group, least) in patterns.items()
+            for m in re.finditer(pattern, texts[r.doc_id])
+            if len(m[group]) >= least
+        }
+        assert set(spans(r, "base")) == want
