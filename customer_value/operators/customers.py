@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from customer_value.config import AMOUNT, CUSTOMER, ORDER_DATE
@@ -51,6 +51,28 @@ def latest_order_rows(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_nr").agg(kept).select("order_nr", "kept.*")
 
 
+def retention_cohorts(orders: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Customers by month of their first order, and how many of them order in each later month.
+
+    Orders are added up per customer and month first, so a customer with very
+    many orders brings at most one row per month to the later steps.
+    """
+    monthly = (
+        orders.where(F.col(ORDER_DATE).between(F.lit(first_day), F.lit(last_day)) & F.col(CUSTOMER).isNotNull())
+        .groupBy(CUSTOMER, F.trunc(ORDER_DATE, "month").alias("order_month"))
+        .agg(F.sum(amount_column(orders)).alias("amount"))
+    )
+    first_month = F.min("order_month").over(Window.partitionBy(CUSTOMER))
+    joined = F.when(F.col("order_month") == F.col("cohort_month"), F.col("n_customers"))
+    return (
+        monthly.withColumn("cohort_month", first_month)
+        .groupBy("cohort_month", "order_month")
+        .agg(F.count("*").alias("n_customers"), F.sum("amount").cast("decimal(28,2)").alias("amount"))
+        .withColumn("cohort_size", F.max(joined).over(Window.partitionBy("cohort_month")))
+        .select("cohort_month", "order_month", "cohort_size", "n_customers", "amount")
+    )
+
+
 def order_habits(orders: DataFrame, day: dt.date) -> DataFrame:
     """What the model knows of each current customer on ``day``."""
     age = F.date_diff(F.lit(day), F.col(ORDER_DATE))

@@ -259,3 +259,38 @@ def changed_scores(stored: DataFrame, clean: DataFrame) -> DataFrame:
         .where(~F.col("stored").eqNullSafe(F.col("clean")))
         .select(CUSTOMER, "stored.*", *[F.col(f"clean.{c}").alias(f"clean_{c}") for c in SCORE_COLUMNS])
     )
+
+
+def last_stored(reruns: DataFrame) -> DataFrame:
+    """One snapshot per key: the one stored last, whichever rerun stored it, as it is."""
+    return (
+        reruns.groupBy(CUSTOMER, RUN_DATE)
+        .agg(F.max_by(F.struct(*VALUE_COLUMNS), "row_id").alias("last"))
+        .select(CUSTOMER, "last.*", RUN_DATE)
+    )
+
+
+def orders_with_scores(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Every order row with the scores its customer had on the latest date before it.
+
+    A snapshot of the order's own day doesn't count.  Scores that contradict
+    each other on that date are NULL.  The search runs over one row per
+    customer and day, and its result is joined to the orders on both, so the
+    orders of a very active customer spread over their days.
+    """
+    scores = F.struct(*SCORE_COLUMNS)
+    days = (
+        orders.select(CUSTOMER, F.col(ORDER_DATE).alias("day"))
+        .unionByName(history.select(CUSTOMER, F.col(RUN_DATE).alias("day"), scores.alias("scores")), True)
+        .where(F.col(CUSTOMER).isNotNull() & F.col("day").isNotNull())
+        .groupBy(CUSTOMER, "day")
+        .agg(F.min("scores").alias("least"), F.max("scores").alias("most"))
+    )
+    agreed = F.when(F.col("least") == F.col("most"), F.col("least")).alias("scores")
+    snapshot = F.when(F.col("least").isNotNull(), F.struct(F.col("day").alias("snapshot_date"), agreed))
+    before = Window.partitionBy(CUSTOMER).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    known = days.select(
+        F.col(CUSTOMER).alias("known_customer"), "day", F.last(snapshot, ignorenulls=True).over(before).alias("known")
+    )
+    same = (F.col(CUSTOMER) == F.col("known_customer")) & (F.col(ORDER_DATE) == F.col("day"))
+    return orders.join(known, same, "left").select(*orders.columns, "known.snapshot_date", "known.scores.*")

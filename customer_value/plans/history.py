@@ -10,9 +10,9 @@ from customer_value.functions.dates import parse_run_date
 from customer_value.operators import history as ops
 from customer_value.operators import sketches
 from customer_value.operators.metrics import collect_dates
-from customer_value.plans.scoring import read_orders, score_calendar, score_orders
+from customer_value.plans.scoring import ORDER_COLUMNS, ORDERS_TABLE, read_orders, score_calendar, score_orders
 from customer_value.session import fresh_folder
-from customer_value.sources.tables import read_table
+from customer_value.sources.tables import read_columns, read_table
 
 HISTORY_TABLE = "rfm_snapshots"
 
@@ -92,6 +92,12 @@ def score_backtest(spark: SparkSession, tables_dir: str, days: int = 90) -> Data
     return ops.returns_after_snapshots(read_history(spark, tables_dir), read_orders(spark, tables_dir), days)
 
 
+def order_scores_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order with the scores its customer had just before it."""
+    orders = read_columns(spark, tables_dir, ORDERS_TABLE, ("order_nr", *ORDER_COLUMNS))
+    return ops.orders_with_scores(orders, read_history(spark, tables_dir))
+
+
 def span_percentiles(
     spark: SparkSession, tables_dir: str, percents: tuple[int, ...] = (10, 33, 50, 67, 90), target: str | None = None
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from customer_value.config import RUN_DATE
 from customer_value.functions.dates import scheduled_run_dates
+from customer_value.operators.history import last_stored
 from customer_value.operators.metrics import collect_dates
 from customer_value.operators.runs import deadline_verdicts, run_trigger
 from customer_value.plans import jobs
@@ -58,6 +59,13 @@ def snapshot_history_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.read_snapshots(spark, history)
 
 
+def pending_rerun_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history after the snapshots that reruns stored aside are merged into it."""
+    history = import_history(spark, tables_dir)
+    snapshots.upsert_snapshots(spark, last_stored(read_table(spark, tables_dir, "snapshot_reruns")), history)
+    return snapshots.read_snapshots(spark, history)
+
+
 def weekly_score_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history after the weekly job scored, merged and announced one run date."""
     history = import_history(spark, tables_dir)
