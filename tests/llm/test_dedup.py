@@ -1,3 +1,4 @@
+import hashlib
 import random
 
 import numpy as np
@@ -7,8 +8,9 @@ from hypothesis import strategies as st
 import corpus_pipeline
 from customer_value.llm import exact_dedup, line_dedup, near_dedup
 from customer_value.llm.groups import components
-from customer_value.llm.queries import new_index
+from customer_value.llm.queries import exact_copies, new_index
 from customer_value.llm.shingles import shingle_hashes
+from tests.compare import data_dir
 
 
 def test_second_load_is_held_against_the_index(spark):
@@ -177,3 +179,18 @@ def test_shingle_count(words):
     lowered = [w.lower() if w.isascii() else w for w in words]
     want = {tuple(lowered[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
     assert len(shingle_hashes("\t ".join(words))) == len(want)
+
+
+def test_exact_copies_equal_grouping_by_text(spark):
+    folder = data_dir("sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
+    ids = {}
+    for doc in docs:
+        ids.setdefault(doc.text or "", []).append(doc.doc_id)
+    expected = {
+        (doc_id, max(same), len(same), doc_id == max(same), hashlib.sha256(text.encode()).hexdigest())
+        for text, same in ids.items()
+        for doc_id in same
+    }
+    found = exact_copies(spark, folder).select("doc_id", "keep_id", "group_size", "kept", "text_sha256").collect()
+    assert len(found) == len(docs) and {tuple(r) for r in found} == expected

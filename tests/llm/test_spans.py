@@ -187,3 +187,35 @@ def test_base_secrets_equal_plain_patterns(spark):
             if len(m[group]) >= least
         }
         assert set(spans(r, "base")) == want
+
+
+def plain_personal_data(text):
+    """Spans of ``text`` by plain patterns and checks, one kind after the other."""
+    mail = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
+    found = {("email", *m.span()) for m in re.finditer(mail, text)}
+    for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text):
+        if all(int(part) <= 255 for part in m[0].split(".")):
+            found.add(("ip", *m.span()))
+    for m in re.finditer(r"[0-9]([ -]?[0-9])+", text):
+        digits = [int(c) for c in m[0] if c.isdigit()]
+        doubled = [d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(reversed(digits))]
+        if 14 <= len(digits) <= 19 and sum(doubled) % 10 == 0:
+            found.add(("card", *m.span()))
+    for m in re.finditer(r"\+[0-9][ ().0-9-]+[0-9]", text):
+        if 10 <= sum(c.isdigit() for c in m[0]) <= 15:
+            found.add(("phone", *m.span()))
+    return found
+
+
+def test_base_personal_data_equals_plain_patterns(spark):
+    pick = random.Random(5)
+    parts = ["1", "4", "25", "255", "256", "4111", "1111", " ", "-", ".", "+", "(", ")", "a", "@", "b.c", "é𝄞", "_", "\n"]
+    texts = ["".join(pick.choices(parts, k=pick.randrange(60))) for _ in range(2500)]
+    texts += ["".join(pick.choices(["4111", "1111", "0", " ", "-"], k=pick.randrange(4, 9))) for _ in range(1500)]
+    texts += ["".join(pick.choices(["10.", "255.", "256.", "007.", "9", "x"], k=pick.randrange(3, 9))) for _ in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = pii.find_personal_data(docs).collect()
+    expected = [plain_personal_data(text) for text in texts]
+    assert {kind for found in expected for kind, *_ in found} == {"email", "ip", "card", "phone"}
+    wrong = [texts[r.doc_id] for r in rows if set(spans(r, "base")) != expected[r.doc_id]]
+    assert len(rows) == len(texts) and not wrong
