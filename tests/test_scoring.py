@@ -7,6 +7,7 @@ import pytest
 from customer_value.config import ScoringConfig
 from customer_value.operators.metrics import calendar_metrics, customer_metrics
 from customer_value.operators.quantiles import exact_quantiles, rank_of
+from customer_value.plans import scoring
 from customer_value.plans.scoring import score_calendar, score_orders
 
 ORDERS = "id_customer STRING, order_date DATE, sales_ar DECIMAL(18,2)"
@@ -193,3 +194,17 @@ def test_far_apart_run_dates_stay_cheap(spark):
     orders = spark.createDataFrame(golden_rows(), ORDERS)
     out = score_calendar(orders, dates).collect()
     assert {r["meta_created_at"] for r in out} == {d("2022-09-25")}
+
+
+def test_stored_metrics_grow_with_orders_not_run_dates(spark, monkeypatch):
+    stored, store = [], scoring.materialize
+
+    def keep(*args):
+        stored.append(store(*args))
+        return stored[-1]
+
+    monkeypatch.setattr(scoring, "materialize", keep)
+    orders = spark.createDataFrame(golden_rows(), ORDERS)
+    dates = [d("2022-01-01") + dt.timedelta(days=i) for i in range(300)]
+    assert score_calendar(orders, dates).count() > 1000
+    assert 0 < sum(s.count() for s in stored) <= 2 * orders.count()
