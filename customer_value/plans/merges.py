@@ -41,7 +41,7 @@ def snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history after scores of four run dates are merged into it."""
     history = import_history(spark, tables_dir)
     batch = score_calendar(read_orders(spark, tables_dir), weekly_dates("2022-06-19", "2022-07-10"))
-    snapshots.upsert_snapshots(spark, batch, history)
+    snapshots.upsert_snapshots(spark, batch, history, stored=True)
     return snapshots.read_snapshots(spark, history)
 
 

@@ -95,6 +95,29 @@ def test_second_catch_up_does_nothing(spark, tmp_path):
     assert snapshots.read_snapshots(spark, history).count() == stored
 
 
+def test_triggered_scores_are_written_once(spark, tmp_path, monkeypatch):
+    """Made-up requests for 200 days in a row: besides the history, only their keys are stored, in short form."""
+    folders = []
+
+    def folder(_, name):
+        folders.append(f"{tmp_path}/{name}-{len(folders)}")
+        return folders[-1]
+
+    monkeypatch.setattr(snapshots, "fresh_folder", folder)
+    days = [dt.date(2022, 1, 1) + dt.timedelta(days=i) for i in range(200)]
+    asked = dt.datetime(2022, 9, 1, tzinfo=UTC)
+    requests = spark.createDataFrame(
+        [(i, asked, d.isoformat()) for i, d in enumerate(days)], "request_id bigint, requested_at timestamp, run_date string"
+    )
+    bought = spark.createDataFrame(
+        [(f"C{i}", dt.date(2021, 12, 1), 5.0) for i in range(20)], "id_customer string, order_date date, sales_ar double"
+    )
+    history = str(tmp_path / "history")
+    assert jobs.trigger_runs(spark, requests, bought, history, str(tmp_path / "topic")) == days
+    assert snapshots.read_snapshots(spark, history).count() == 20 * 200
+    assert sum(spark.read.parquet(f).count() for f in folders) <= 20 * 5
+
+
 def test_failed_merge_announces_nothing(spark, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("storage is full")
