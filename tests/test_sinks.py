@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import random
 import tempfile
 from decimal import Decimal
 
@@ -48,6 +49,24 @@ def test_history_scenario(spark):
     assert rows_of(spark, path) == [("C", "2022-10-09", 6)]
 
 
+def test_merge_of_stored_scores_copies_only_old_rows_it_keeps(spark, tmp_path, monkeypatch):
+    """Made-up history and batch over days before and after 1970, NULL keys and repeated old rows included."""
+    rnd = random.Random(3)
+    days = [(dt.date(1969, 10, 1) + dt.timedelta(days=i)).isoformat() for i in range(200)]
+    old = [snap(rnd.choice(["A", "B", "C", None]), rnd.choice(days), i) for i in range(300)]
+    new = [snap(c, day, 1000) for c in ("A", "D", None) for day in days if rnd.random() < 0.7]
+    history, source = f"{tmp_path}/history", f"{tmp_path}/scores"
+    snapshots.write_snapshots(spark.createDataFrame(old, SNAPSHOT_SCHEMA_DDL), history)
+    spark.createDataFrame(new, SNAPSHOT_SCHEMA_DDL).write.parquet(source)
+    monkeypatch.setattr(snapshots, "fresh_folder", lambda _, name: f"{tmp_path}/{name}")
+    snapshots.upsert_snapshots(spark, spark.read.parquet(source), history, stored=True)
+    replaced = {(r[0], r[-1]) for r in new}
+    kept = [r for r in old if (r[0], r[-1]) not in replaced]
+    merged = [tuple(r) for r in snapshots.read_snapshots(spark, history).collect()]
+    assert sorted(merged, key=repr) == sorted([*kept, *new], key=repr)
+    assert spark.read.parquet(f"{tmp_path}/staging").count() == len(kept)
+
+
 def test_upsert_rejects_repeated_keys(spark):
     path = tempfile.mkdtemp(prefix="history-") + "/h"
     df = lambda rows: spark.createDataFrame(rows, SNAPSHOT_SCHEMA_DDL)
